@@ -59,8 +59,9 @@ def _filled(spark: SparkSession, data_dir: str, policy) -> DataFrame:
 
 
 def fill_missing_operands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The operands on the full grid of groups and hours, NaN where missing."""
-    return _filled(spark, data_dir, "nan")
+    """The operands on the full grid of groups and hours, NaN where missing,
+    with a flag per operand telling which values were filled in."""
+    return _filled(spark, data_dir, "nan").select("group_key", "ts", "a", "b", "a_filled", "b_filled")
 
 
 def metric_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:

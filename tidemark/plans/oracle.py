@@ -14,10 +14,18 @@ HERE = Path(__file__).parent
 SQL_DIR = HERE / "sql"
 
 
+def _strip_comments(text: str) -> str:
+    """The query without its leading comment lines."""
+    lines = text.strip().splitlines()
+    while lines and lines[0].lstrip().startswith("--"):
+        lines.pop(0)
+    return "\n".join(lines).strip().rstrip(";")
+
+
 def _with_valid_points(text: str) -> str:
-    valid = (SQL_DIR / "valid_points.sql").read_text().strip().rstrip(";")
+    valid = _strip_comments((SQL_DIR / "valid_points.sql").read_text())
     head = f"valid_points AS (\n{valid}\n)"
-    stripped = text.lstrip()
+    stripped = _strip_comments(text)
     if stripped[:4].upper() == "WITH":
         return f"WITH {head},\n{stripped[4:].lstrip()}"
     return f"WITH {head}\n{stripped}"
@@ -25,7 +33,7 @@ def _with_valid_points(text: str) -> str:
 
 def oracle_query(name: str) -> str:
     """The reference SQL of job ``name``."""
-    text = (SQL_DIR / f"{name}.sql").read_text().strip().rstrip(";")
+    text = _strip_comments((SQL_DIR / f"{name}.sql").read_text())
     return _with_valid_points(text) if "valid_points" in text else text
 
 

@@ -22,7 +22,7 @@ def _strip_comments(text: str) -> str:
     return "\n".join(lines).strip().rstrip(";")
 
 
-def _with_valid_points(text: str) -> str:
+def with_valid_points(text: str) -> str:
     valid = _strip_comments((SQL_DIR / "valid_points.sql").read_text())
     head = f"valid_points AS (\n{valid}\n)"
     stripped = _strip_comments(text)
@@ -34,7 +34,7 @@ def _with_valid_points(text: str) -> str:
 def oracle_query(name: str) -> str:
     """The reference SQL of job ``name``."""
     text = _strip_comments((SQL_DIR / f"{name}.sql").read_text())
-    return _with_valid_points(text) if "valid_points" in text else text
+    return with_valid_points(text) if "valid_points" in text else text
 
 
 def oracle_queries() -> dict[str, str]:

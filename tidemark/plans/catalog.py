@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import expression_jobs, input_jobs, point_jobs, query_jobs, store_jobs
+from tidemark.plans import expression_jobs, input_jobs, point_jobs, query_jobs, remote_jobs, store_jobs
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "aggregate_across_series": point_jobs.aggregate_across_series,
@@ -34,6 +34,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "approx_percentile_downsample": point_jobs.approx_percentile_downsample,
     "approx_series_count": point_jobs.approx_series_count,
     "feature_matrix": point_jobs.feature_matrix,
+    "learned_series_analysis": point_jobs.learned_series_analysis,
     "build_write_payloads": point_jobs.build_write_payloads,
     "export_series_json": point_jobs.export_series_json,
     "align_operands": expression_jobs.align_operands,
@@ -71,6 +72,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "decode_expression_answers": input_jobs.decode_expression_answers,
     "collapse_expression_answers": input_jobs.collapse_expression_answers,
     "undecodable_answers": input_jobs.undecodable_answers,
+    "remote_write": remote_jobs.remote_write,
+    "remote_read": remote_jobs.remote_read,
+    "load_csv_to_remote_store": remote_jobs.load_csv_to_remote_store,
     "remote_write_summary": input_jobs.remote_write_summary,
     "failed_batches": input_jobs.failed_batches,
 }

@@ -84,5 +84,5 @@ def tag_predicate(tags: Column, filters: Mapping[str, object] | None) -> Column:
         if alts is None:
             cond = cond & value.isNotNull()
         else:
-            cond = cond & value.isin(alts)
+            cond = cond & F.coalesce(value.isin(alts), F.lit(False))
     return cond

@@ -12,8 +12,11 @@ from tidemark.functions.timerange import interval_millis
 from tidemark.operators.downsample import downsample
 
 
-def feature_matrix(points: DataFrame, interval: str = "1h", aggregator: str = "avg") -> DataFrame:
-    """One row per bucket from the first to the last bucket of any series:
+def feature_matrix(points: DataFrame, interval: str = "1h", aggregator: str = "avg",
+                   every_bucket: bool = True) -> DataFrame:
+    """One row per bucket from the first to the last bucket of any series
+    (or, with ``every_bucket=False``, per bucket where some series has a
+    value, so a stray far-off point cannot stretch the grid):
     ``features[i]`` is series i's downsampled value there (NaN when it has
     none), ``names[i]`` is 'metric series_key'.  Series are numbered in
     ascending (metric, series_key) order.
@@ -36,15 +39,20 @@ def feature_matrix(points: DataFrame, interval: str = "1h", aggregator: str = "a
         F.min("_lo").alias("_lo"),
         F.max("_hi").alias("_hi"),
     )
-    hours = summary.where(F.col("_lo").isNotNull()).select(
-        F.explode(F.sequence(F.unix_millis("_lo"), F.unix_millis("_hi"), F.lit(width))).alias("_ms"),
-        F.transform("_names", lambda x: x["n"]).alias("names"),
-    ).select(F.timestamp_millis("_ms").alias("ts"), "names")
+    names = F.transform("_names", lambda x: x["n"]).alias("names")
     cells = down.join(numbered.select("metric", "series_key", "_idx"), on=["metric", "series_key"])
     per_ts = cells.groupBy(F.col("bucket").alias("ts")).agg(
         F.map_from_entries(F.collect_list(F.struct("_idx", "value"))).alias("_cells")
     )
-    joined = hours.join(per_ts, on="ts", how="left")
+    if every_bucket:
+        hours = summary.where(F.col("_lo").isNotNull()).select(
+            F.explode(F.sequence(F.unix_millis("_lo"), F.unix_millis("_hi"), F.lit(width))).alias("_ms"), names,
+        ).select(F.timestamp_millis("_ms").alias("ts"), "names")
+        joined = hours.join(per_ts, on="ts", how="left")
+    else:
+        # The names row (one row, as wide as the matrix) goes to every task.
+        one = F.broadcast(summary.select(names, F.lit(0).alias("_k")))
+        joined = per_ts.withColumn("_k", F.lit(0)).join(one, on="_k").drop("_k")
     features = F.transform(
         F.sequence(F.lit(0), F.size("names") - 1),
         lambda i: F.coalesce(F.col("_cells")[i], F.lit(float("nan"))),

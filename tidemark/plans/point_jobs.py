@@ -217,7 +217,7 @@ def learned_series_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     was trained on or held out."""
     pts = points(spark, data_dir, ["sys.cpu.user", "sys.mem.used", "sys.load.1m"])
     pts = tag_filter_op(pts, {"host": "*"})
-    matrix = feature_matrix_op(pts, "1h", "avg")
+    matrix = feature_matrix_op(pts, "1h", "avg", every_bucket=False)
     hours = pts.where(F.col("metric") == "sys.cpu.user").groupBy("metric", "series_key").agg(
         F.count_distinct(F.date_trunc("hour", "ts")).alias("n_hours")
     )

@@ -37,6 +37,14 @@ def align(operands: Mapping[str, DataFrame], keys: Sequence[str] = ("group_key",
     stacked = parts[0]
     for part in parts[1:]:
         stacked = stacked.unionByName(part)
+    return align_stacked(stacked, names, keys, ts)
+
+
+def align_stacked(stacked: DataFrame, names: Sequence[str], keys: Sequence[str] = ("group_key",),
+                  ts: str = "ts") -> DataFrame:
+    """Alignment of operand rows already in one frame: ``_operand`` names
+    the operand of a row and ``_v`` holds its value."""
+    keys = list(keys)
     # A struct keeps a NaN operand value distinct from "absent".
     cols = [F.max(F.when(F.col("_operand") == name, F.struct(F.col("_v").alias("v")))).alias(name) for name in names]
     return stacked.groupBy(*keys, ts).agg(*cols).select(*keys, ts, *[F.col(f"{n}.v").alias(n) for n in names])

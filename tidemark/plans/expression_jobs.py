@@ -15,6 +15,7 @@ from tidemark.operators.aggregate import aggregate_across
 from tidemark.operators.downsample import downsample
 from tidemark.operators.expressions import (
     align,
+    align_stacked,
     collapse,
     evaluate,
     fill_operands,
@@ -41,21 +42,39 @@ def operand(pts: DataFrame, metric: str, start, end, filters, interval: str | No
     return aggregate_across(sel, agg, group_tags=list(filters), by=()).select("group_key", "ts", "value")
 
 
-def _memory_operands(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def aligned_operands(pts: DataFrame, metrics: dict[str, str], start, end, filters, interval: str | None,
+                     down_agg: str = "max", agg: str = "sum") -> DataFrame:
+    """Operands that share a time range, tag filter and downsampler, built
+    in one pass and aligned: ``metrics`` maps operand name to metric.
+
+    All operand metrics are read in one scan, downsampled and aggregated
+    once with the metric in the key, and pivoted into one column per
+    operand by the alignment's aggregation.
+    """
+    names = {m: n for n, m in metrics.items()}
+    if len(names) != len(metrics):
+        return align({n: operand(pts, m, start, end, filters, interval, down_agg, agg) for n, m in metrics.items()})
+    sel = tag_filter(time_range(pts.where(F.col("metric").isin(list(names))), start, end), filters)
+    if interval:
+        sel = downsample(sel, interval, down_agg).withColumnRenamed("bucket", "ts")
+    per_metric = aggregate_across(sel, agg, group_tags=list(filters), by=("metric",))
+    operand_of = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])[F.col("metric")]
+    stacked = per_metric.select("group_key", "ts", operand_of.alias("_operand"), F.col("value").alias("_v"))
+    return align_stacked(stacked, list(metrics))
+
+
+def _memory_operands(spark: SparkSession, data_dir: str) -> DataFrame:
     pts = points(spark, data_dir, ["sys.mem.used", "sys.mem.free"])
-    return {
-        "a": operand(pts, "sys.mem.used", START, END, MEMORY_FILTER, "1h"),
-        "b": operand(pts, "sys.mem.free", START, END, MEMORY_FILTER, "1h"),
-    }
+    return aligned_operands(pts, {"a": "sys.mem.used", "b": "sys.mem.free"}, START, END, MEMORY_FILTER, "1h")
 
 
 def align_operands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Used (a) and free (b) memory side by side per group and hour."""
-    return align(_memory_operands(spark, data_dir))
+    return _memory_operands(spark, data_dir)
 
 
 def _filled(spark: SparkSession, data_dir: str, policy) -> DataFrame:
-    return fill_operands(align(_memory_operands(spark, data_dir)), OPERANDS, policy)
+    return fill_operands(_memory_operands(spark, data_dir), OPERANDS, policy)
 
 
 def fill_missing_operands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,11 +129,8 @@ def sum_of_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     start, end = dt.datetime(2024, 3, 12, tzinfo=UTC), dt.datetime(2024, 3, 13, tzinfo=UTC)
     pts = points(spark, data_dir, ["sys.net.bytes_in", "sys.net.bytes_out"])
     filters = {"dc": "ams1"}
-    ops = {
-        "m1": operand(pts, "sys.net.bytes_in", start, end, filters, None, agg="sum"),
-        "m2": operand(pts, "sys.net.bytes_out", start, end, filters, None, agg="sum"),
-    }
-    grid = fill_operands(align(ops), list(ops), "nan")
+    ops = {"m1": "sys.net.bytes_in", "m2": "sys.net.bytes_out"}
+    grid = fill_operands(aligned_operands(pts, ops, start, end, filters, None, agg="sum"), list(ops), "nan")
     summed = evaluate(grid, {"sum": lambda c: c["m1"] + c["m2"]})
     return collapse(summed).select("ts", "value")
 

@@ -110,10 +110,18 @@ def load_points(spark: SparkSession, path: str, metrics=None) -> DataFrame:
     """Valid points of a raw Parquet table, optionally only some metrics.
 
     The metric restriction is applied to the normalized name right after
-    validation, before any shuffle, so later steps see only those rows.
+    validation, before any shuffle.  A raw metric whose trimmed text is a
+    wanted name contains that name, so a ``contains`` test on the raw column
+    (which Parquet evaluates in the reader, skipping row groups by their
+    dictionaries) runs first and the exact test after validation.
     """
-    points = valid_points(read_raw_points(spark, path))
-    if metrics is not None:
-        names = [metrics] if isinstance(metrics, str) else list(metrics)
-        points = points.where(F.col("metric").isin(names))
-    return points
+    raw = read_raw_points(spark, path)
+    if metrics is None:
+        return valid_points(raw)
+    names = [metrics] if isinstance(metrics, str) else list(metrics)
+    if not names:
+        return valid_points(raw.where(F.lit(False)))
+    maybe = F.col("metric").contains(names[0])
+    for name in names[1:]:
+        maybe = maybe | F.col("metric").contains(name)
+    return valid_points(raw.where(maybe)).where(F.col("metric").isin(names))

@@ -104,3 +104,38 @@ def test_forecast_beats_persistence_on_held_out_hours(spark):
     assert errors["test"].rmse_model < 0.1 * errors["test"].rmse_naive
     assert out.where(F.col("split") == "test").agg(F.min("ts")).first()[0] > \
         out.where(F.col("split") == "train").agg(F.max("ts")).first()[0]
+
+
+def test_bucket_percentile_sketch_for_big_buckets(spark, data_root):
+    pts = points(spark, str(data_root / "sf0.01"), "app.http.latency_ms")
+    # Made up for the test: one hot bucket of 30,000 points.
+    rng = np.random.default_rng(3)
+    hot = spark.createDataFrame(
+        [("app.http.latency_ms", "{}", dt.datetime(2024, 3, 1, 0, 30), float(x)) for x in rng.lognormal(3, 1, 30_000)],
+        "metric string, series_key string, ts timestamp, value double",
+    )
+    mixed = pts.select("metric", "series_key", "ts", "value").unionByName(hot)
+    got = {(r.series_key, r.bucket): r for r in sketches.bucket_percentile(mixed, 0.95, "1h", exact_max_points=1000).collect()}
+    hot_row = got[("{}", dt.datetime(2024, 3, 1))]
+    vs = [r.value for r in hot.collect()]
+    assert hot_row.n == 30_000
+    assert _exact_percentile(vs, 0.94) <= hot_row.p95 <= _exact_percentile(vs, 0.96)
+
+
+def test_number_points_matches_a_global_ordering(spark):
+    from tidemark.operators.payloads import number_points
+
+    # Made up for the test: two series over ten hours, with repeated times.
+    rng = np.random.default_rng(11)
+    t0 = dt.datetime(2024, 3, 1)
+    rows = []
+    for key in ("a", "b"):
+        for _ in range(400):
+            rows.append(("m", key, t0 + dt.timedelta(seconds=int(rng.integers(0, 36_000))), float(rng.integers(0, 5))))
+    df = spark.createDataFrame(rows, "metric string, series_key string, ts timestamp, value double")
+    got = sorted((r.series_key, r.seq, r.ts, r.value) for r in number_points(df).collect())
+    want = []
+    for key in ("a", "b"):
+        ordered = sorted((ts, v) for _, k, ts, v in rows if k == key)
+        want += [(key, i, ts, v) for i, (ts, v) in enumerate(ordered)]
+    assert got == sorted(want)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import SparkContext
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -25,3 +26,33 @@ def shared_dir(spark: SparkSession) -> str:
 def new_table_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared folder for one written table."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    A small input (one file, one row group) is read by a single task, which
+    would then do all the per-row parsing alone; a round-robin repartition
+    hands those rows to every core.  Scans of large inputs already have more
+    splits than cores and are returned unchanged, so they pay no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+_COLUMNS: dict = {}
+
+
+def session_columns(name: str, build):
+    """Column expressions built once per Spark context and reused.
+
+    Building a large expression makes many calls into the JVM; expressions
+    that only refer to columns by name do not depend on a DataFrame, so a
+    job reuses them instead of rebuilding them for every query.
+    """
+    key = (id(SparkContext._active_spark_context), name)
+    if key not in _COLUMNS:
+        _COLUMNS[key] = build()
+    return _COLUMNS[key]

@@ -23,27 +23,28 @@ def complete_pairs(pairs: Column) -> Column:
 
 def has_duplicate_key(pairs: Column) -> Column:
     """True when a key occurs twice among the complete pairs."""
-    keys = F.transform(complete_pairs(pairs), lambda p: p["key"])
+    keys = complete_pairs(pairs)["key"]
     return F.size(F.array_distinct(keys)) != F.size(keys)
 
 
 def tags_from_pairs(pairs: Column) -> Column:
-    """Tag map, sorted by key, of the complete pairs.
+    """Tag map, sorted by key, of the complete pairs; NULL for a list with a
+    repeated key (which validation rejects)."""
+    return tags_from_complete_pairs(complete_pairs(pairs))
 
-    Lists with a repeated key are rejected by validation; should such a list
-    reach this expression anyway (the optimizer may evaluate it next to the
-    validation predicate), the first pair of each key is kept instead of
-    raising.
-    """
-    pairs = complete_pairs(pairs)
-    keys = F.transform(pairs, lambda p: p["key"])
-    first_of_key = F.filter(pairs, lambda p, i: F.array_position(keys, p["key"]) == i + 1)
-    return F.map_from_entries(F.array_sort(first_of_key))
+
+def tags_from_complete_pairs(pairs: Column) -> Column:
+    """Tag map, sorted by key, of pairs that all have a key and a value;
+    NULL when a key repeats, so such a list never reaches the map
+    constructor, whatever order the optimizer evaluates things in."""
+    keys = pairs["key"]
+    unique = F.size(F.array_distinct(keys)) == F.size(keys)
+    return F.when(unique, F.map_from_entries(F.sort_array(pairs)))
 
 
 def series_key(tags: Column) -> Column:
     """Canonical JSON text of a tag map, independent of tag order."""
-    entries = F.array_sort(F.map_entries(tags))
+    entries = F.sort_array(F.map_entries(tags))
     return F.when(F.size(tags) == 0, F.lit("{}")).otherwise(F.to_json(F.map_from_entries(entries)))
 
 

@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 # Accepted number form: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent.  NaN, inf, 'n/a' and decimal commas fail.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+MAX_DOUBLE = 1.7976931348623157e308
+
+
+# The white space trimmed from names and values: space, tab, line feed,
+# vertical tab, form feed and carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def trim_space(col: Column) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def is_finite(col: Column) -> Column:
@@ -25,4 +31,6 @@ def parse_number(text: Column) -> Column:
     of the accepted form (after trimming) or overflows to infinity."""
     trimmed = trim_space(text)
     number = F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
-    return F.when(is_finite(number), number)
+    # The pattern admits no NaN or infinity text; only an overflow such as
+    # 1e400 reads as infinite, and the range check drops it.
+    return F.when(number.between(-MAX_DOUBLE, MAX_DOUBLE), number)

@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 from tidemark.operators.series import resolve_duplicates
 
 SERIES = ("metric", "series_key")
-DAY_MS = 86_400_000
+HOUR_MS = 3_600_000
 
 
-def number_points(points: DataFrame, keys: Sequence[str] = SERIES, chunk_ms: int = DAY_MS) -> DataFrame:
+def number_points(points: DataFrame, keys: Sequence[str] = SERIES, chunk_ms: int = HOUR_MS) -> DataFrame:
     """Add ``seq``: the 0-based position of each point in its series,
     ordered by (ts, value).
 
-    Positions are computed per (series, day) and shifted by the number of
-    points of the series on earlier days, which a small table of one row per
-    (series, day) provides.  No task ever holds a whole series.
+    Positions are computed per (series, hour) and shifted by the number of
+    points of the series in earlier hours, which a table of one row per
+    (series, hour) provides.  No task ever holds a whole series, and a hot
+    series spreads over as many window partitions as it has hours.
     """
     keys = list(keys)
     df = points.withColumn("_chunk", F.floor(F.unix_millis("ts") / chunk_ms))

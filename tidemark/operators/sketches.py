@@ -13,25 +13,44 @@ from tidemark.functions.epochs import utc_date
 SERIES = ("metric", "series_key")
 
 
+# Buckets up to this many points get the exact, interpolated percentile;
+# larger ones a sketch whose rank error (1 / SKETCH_ACCURACY of the bucket)
+# is far inside a one-percent band.
+EXACT_MAX_POINTS = 10_000
+SKETCH_ACCURACY = 10_000
+
+
 def bucket_percentile(
     points: DataFrame,
     p: float = 0.95,
     interval: str = "1h",
     keys: Sequence[str] = SERIES,
+    exact_max_points: int = EXACT_MAX_POINTS,
 ) -> DataFrame:
     """The p-th percentile of every (series, bucket), with the exact count.
 
-    Buckets bound the work per group (a series reports at a fixed cadence),
-    so the percentile is computed with Spark's ``percentile`` aggregate, which
-    keeps one counter per distinct value and merges partial results from all
-    tasks.  Its answer is the linearly interpolated percentile, so its rank
-    error is zero, which also holds for buckets of one or two points, where
-    a sample-returning sketch cannot stay inside a +/-1% rank band.
+    Small buckets need the exact answer: with one or two points a sampled
+    value cannot lie between the interpolated neighbouring percentiles.
+    Spark's exact ``percentile`` keeps a counter per distinct value of a
+    group, though, which a bucket holding a large share of all rows would
+    not fit.  So the points are first counted per bucket (a partial
+    aggregation), the counts are joined back (a shuffle join that adaptive
+    execution splits for a hot bucket), and buckets above
+    ``exact_max_points`` are summarized by ``percentile_approx``, whose
+    merge needs bounded memory per group however big it is.
     """
-    return points.withColumn("bucket", bucket_start(F.col("ts"), interval)).groupBy(*keys, "bucket").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile(F.col("value"), F.lit(p)).alias(f"p{round(p * 100)}"),
+    keys = list(keys)
+    name = f"p{round(p * 100)}"
+    bucketed = points.withColumn("bucket", bucket_start(F.col("ts"), interval))
+    counts = bucketed.groupBy(*keys, "bucket").agg(F.count(F.lit(1)).alias("n"))
+    marked = bucketed.join(counts, on=[*keys, "bucket"]).withColumn("_big", F.col("n") > exact_max_points)
+    small = marked.where(~F.col("_big")).groupBy(*keys, "bucket").agg(
+        F.first("n").alias("n"), F.percentile(F.col("value"), F.lit(p)).alias(name)
+    )
+    big = marked.where(F.col("_big")).groupBy(*keys, "bucket").agg(
+        F.first("n").alias("n"), F.percentile_approx(F.col("value"), F.lit(p), SKETCH_ACCURACY).alias(name)
     )
+    return small.unionByName(big)
 
 
 def series_count_per_day(points: DataFrame, relative_error: float = 0.01) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.context import spread_small_scan
 from tidemark.sources.points import load_points, read_raw_points
 
 
@@ -13,7 +14,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    return spread_small_scan(spark.read.parquet(table_path(data_dir, name)))
 
 
 def raw_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.context import session_columns, spread_small_scan
 from tidemark.functions.epochs import MAX_EPOCH_MILLIS, epoch_millis, utc_date
-from tidemark.functions.tags import complete_pairs, has_duplicate_key, series_key, tags_from_pairs
+from tidemark.functions.tags import complete_pairs, series_key, tags_from_complete_pairs
 from tidemark.functions.values import parse_number, trim_space
 
 TAG_PAIRS = T.ArrayType(
@@ -37,58 +38,83 @@ QUARANTINE_COLUMNS = ["request_id", "received_at", "metric", "ts", "value", "rea
 RULES = ("metric", "ts", "value", "tags")
 
 
-def read_raw_points(spark: SparkSession, path: str) -> DataFrame:
-    """Raw collector points from Parquet, with the explicit raw schema."""
-    return spark.read.schema(RAW_POINT_SCHEMA).parquet(path)
+def read_raw_points(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+    """Raw collector points from Parquet, with the explicit raw schema.
 
+    With ``spread``, a scan with fewer splits than cores is spread over all
+    cores (see ``spread_small_scan``).
+    """
+    raw = spark.read.schema(RAW_POINT_SCHEMA).parquet(path)
+    return spread_small_scan(raw) if spread else raw
 
-def _ts_millis(raw_ts: Column) -> Column:
-    return epoch_millis(raw_ts)
 
+# Helper columns computed once per row by ``validate_points`` and read by
+# both the rule check and the normalization.
+HELPERS = ("_metric", "_ms", "_number", "_pairs")
 
-def rejection_reason(metric: Column, ts: Column, value: Column, tags: Column) -> Column:
-    """First broken rule of a raw point, or NULL when it is valid."""
-    ms = _ts_millis(ts)
-    bad_metric = metric.isNull() | (trim_space(metric) == "")
-    bad_ts = ts.isNull() | (ts < 0) | ms.isNull() | (ms > MAX_EPOCH_MILLIS)
-    bad_value = parse_number(value).isNull()
-    bad_tags = F.coalesce(has_duplicate_key(tags), F.lit(False))
+
+def _reason(metric: Column, ts: Column, ms: Column, number: Column, pairs: Column) -> Column:
+    keys = pairs["key"]
     return (
-        F.when(bad_metric, F.lit("metric"))
-        .when(bad_ts, F.lit("ts"))
-        .when(bad_value, F.lit("value"))
-        .when(bad_tags, F.lit("tags"))
+        F.when(metric.isNull() | (metric == ""), F.lit("metric"))
+        .when(ts.isNull() | (ts < 0) | ms.isNull() | (ms > MAX_EPOCH_MILLIS), F.lit("ts"))
+        .when(number.isNull(), F.lit("value"))
+        .when(F.size(F.array_distinct(keys)) != F.size(keys), F.lit("tags"))
     )
 
 
+def rejection_reason(metric: Column, ts: Column, value: Column, tags: Column) -> Column:
+    """First broken rule of a raw point, or NULL when it is valid."""
+    return _reason(trim_space(metric), ts, epoch_millis(ts), parse_number(value), complete_pairs(tags))
+
+
 def validate_points(raw: DataFrame) -> DataFrame:
-    """Raw rows with a ``reason`` column (NULL when valid)."""
-    return raw.withColumn(
-        "reason", rejection_reason(F.col("metric"), F.col("ts"), F.col("value"), F.col("tags"))
-    )
+    """Raw rows with a ``reason`` column (NULL when valid).
+
+    The trimmed metric, epoch milliseconds, parsed value and complete tag
+    pairs are computed once, as helper columns, and both the rules and
+    ``normalize_points`` read them.
+    """
+    helpers, reason = session_columns("point-validation", _validation_columns)
+    return raw.select("*", *helpers).withColumn("reason", reason)
+
+
+def _validation_columns():
+    helpers = [
+        trim_space(F.col("metric")).alias("_metric"),
+        epoch_millis(F.col("ts")).alias("_ms"),
+        parse_number(F.col("value")).alias("_number"),
+        complete_pairs(F.col("tags")).alias("_pairs"),
+    ]
+    reason = _reason(F.col("_metric"), F.col("ts"), F.col("_ms"), F.col("_number"), F.col("_pairs"))
+    return helpers, reason
 
 
 def normalize_points(checked: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Valid rows as points: trimmed metric, UTC time, double value, sorted
     tag map, series key and UTC day; request_id, received_at and any
     ``extra`` columns copied."""
+    first, second = session_columns("point-normalization", _normalization_columns)
     valid = checked.where(F.col("reason").isNull())
-    tags = tags_from_pairs(F.col("tags"))
-    ts = F.timestamp_millis(_ts_millis(F.col("ts")))
-    return valid.select(
-        trim_space(F.col("metric")).alias("metric"),
-        ts.alias("ts"),
-        parse_number(F.col("value")).alias("value"),
-        tags.alias("tags"),
-        "request_id",
-        "received_at",
-        *extra,
-    ).select(
-        "metric", "ts", "value", "tags",
+    return valid.select(*first, *extra).select(*second, *extra)
+
+
+def _normalization_columns():
+    first = [
+        F.col("_metric").alias("metric"),
+        F.timestamp_millis(F.col("_ms")).alias("ts"),
+        F.col("_number").alias("value"),
+        tags_from_complete_pairs(F.col("_pairs")).alias("tags"),
+        F.col("request_id"),
+        F.col("received_at"),
+    ]
+    second = [
+        F.col("metric"), F.col("ts"), F.col("value"), F.col("tags"),
         series_key(F.col("tags")).alias("series_key"),
         utc_date(F.col("ts")).alias("day"),
-        "request_id", "received_at", *extra,
-    )
+        F.col("request_id"), F.col("received_at"),
+    ]
+    return first, second
 
 
 def tag_order(pairs: Column) -> Column:

@@ -1,6 +1,7 @@
 -- The valid collector points, normalized: trimmed metric, UTC time from an
 -- epoch in seconds or milliseconds, double value, tag map of the complete
--- pairs sorted by key, canonical series key and UTC day.
+-- pairs sorted by key, canonical series key and UTC day; tag_order lists
+-- the keys of the complete pairs in the order they were sent.
 WITH raw AS (
     SELECT
         request_id, received_at,
@@ -27,7 +28,8 @@ SELECT
     '{' || array_to_string(list_transform(list_sort(pairs), lambda p: to_json(p.key) || ':' || to_json(p.value)), ',') || '}' AS series_key,
     CAST(make_timestamp(ms * 1000) AS DATE) AS day,
     request_id,
-    received_at
+    received_at,
+    list_transform(pairs, lambda p: p.key) AS tag_order
 FROM checked
 WHERE m IS NOT NULL AND m <> ''
   AND raw_ts IS NOT NULL AND raw_ts >= 0 AND ms IS NOT NULL AND ms <= 253402300799999

@@ -122,3 +122,41 @@ def test_collapse_sums_each_time_row(spark, data_root):
         want.append((answer_id, output_id, row_no, ts, total, len(vs)))
     got = spark_frame(input_jobs.collapse_expression_answers(spark, data_dir))
     assert diff_frames(got, Rows(got.columns, want)) == ""
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_merged_slices_keep_the_latest_answer(spark, data_root, folder):
+    data_dir = str(data_root / folder)
+    meta = {r.answer_id: (r.request, r.fetched_at) for r in
+            spark.read.parquet(f"{data_dir}/query_answers.parquet").select("answer_id", "request", "fetched_at").collect()}
+    best, holders = {}, {}
+    for answer_id, series_no, metric, key, ts, value in brute_query_points(_rows(spark, data_dir, "query_answers")):
+        request, fetched_at = meta[answer_id]
+        k = (request, metric, key, ts)
+        holders.setdefault(k, set()).add(answer_id)
+        # An answer holding the same series twice: the later entry wins.
+        rank = (fetched_at, answer_id, series_no)
+        if k not in best or rank > best[k][0]:
+            best[k] = (rank, value)
+    want = [(*k, v, len(holders[k])) for k, (_, v) in best.items()]
+    got = spark_frame(input_jobs.merge_fetched_slices(spark, data_dir))
+    assert diff_frames(got, Rows(got.columns, want)) == ""
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_stats_summary_of_decoded_answers(spark, data_root, folder):
+    data_dir = str(data_root / folder)
+    want = []
+    for r in _rows(spark, data_dir, "query_answers"):
+        doc = _parse(r.body) if _ok(r.status) else None
+        if not isinstance(doc, list) or not doc or not isinstance(doc[-1], list):
+            continue
+        summary = dict(doc[-1]).get("statsSummary")
+        if not isinstance(summary, list):
+            continue
+        s = dict(summary)
+        n_series = sum(1 for e in doc if isinstance(e, list) and dict(e).get("metric") is not None)
+        want.append((r.answer_id, s.get("datapoints"), s.get("rawDatapoints"), s.get("aggregationTime"),
+                     s.get("serializationTime"), s.get("storageTime"), _num(s.get("timeTotal")), n_series))
+    got = spark_frame(input_jobs.answer_stats_summary(spark, data_dir))
+    assert diff_frames(got, Rows(got.columns, want)) == ""

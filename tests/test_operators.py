@@ -8,6 +8,7 @@ import json
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from rows import raw_rows, sample_rows
@@ -139,3 +140,26 @@ def test_number_points_matches_a_global_ordering(spark):
         ordered = sorted((ts, v) for _, k, ts, v in rows if k == key)
         want += [(key, i, ts, v) for i, (ts, v) in enumerate(ordered)]
     assert got == sorted(want)
+
+
+def test_series_json_round_trip(spark, data_root, scratch):
+    from tidemark.plans import point_jobs
+
+    data_dir = str(data_root / "odd")
+    out = f"{scratch}/series-json-test"
+    rows = point_jobs.export_series_json(spark, data_dir, out).collect()
+    day = points(spark, data_dir).where(
+        (F.col("ts") >= dt.datetime(2024, 3, 10)) & (F.col("ts") <= dt.datetime(2024, 3, 11))
+    )
+    want = {}
+    for r in day.groupBy("metric", "series_key", F.unix_millis("ts").alias("ms")).agg(F.avg("value").alias("v")).collect():
+        want.setdefault((r.metric, r.series_key), {})[str(r.ms)] = r.v
+    assert len(rows) == len(want)
+    for r in rows:
+        doc = json.loads(r.json)
+        assert doc["metric"] == r.metric
+        assert json.dumps(dict(sorted(doc["tags"].items())), separators=(",", ":"), ensure_ascii=False) == r.series_key
+        assert {k: float(v) for k, v in doc["dps"].items()} == pytest.approx(want[(r.metric, r.series_key)])
+        assert r.n_points == len(doc["dps"])
+    lines = spark.read.text(f"{out}/json").count()
+    assert lines == len(rows)

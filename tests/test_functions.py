@@ -71,3 +71,19 @@ def test_relative_bounds():
     assert resolve_bound("1w-ago", now) == dt.datetime(2024, 3, 22, tzinfo=UTC)
     assert resolve_bound("now", now) == now
     assert interval_millis("15m") == 900_000
+
+
+def test_wide_csv_file_to_points(spark, scratch):
+    from tidemark.sources.wide_csv import read_csv_file, table_to_points
+
+    path = f"{scratch}/rain.csv"
+    # Made up for the test: a small wide file with a missing cell, a text
+    # cell, a quarter label and a line whose label is not a period.
+    with open(path, "w") as f:
+        f.write("Period,North.Island, South\n2000M01, 1.5,-\n2000Q2,2,x\ntotal,9,9\n")
+    pts = table_to_points(read_csv_file(spark, path), "rain")
+    got = sorted((r.metric, r.series, r.ts, r.value) for r in pts.collect())
+    assert got == [
+        ("rain", "North.Island", dt.datetime(2000, 1, 1), 1.5),
+        ("rain", "North.Island", dt.datetime(2000, 4, 1), 2.0),
+    ]

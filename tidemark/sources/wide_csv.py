@@ -135,3 +135,36 @@ def column_types(lines: DataFrame) -> DataFrame:
         F.coalesce("n_present", F.lit(0)).cast("long").alias("n_present"),
         F.coalesce("n_missing", F.lit(0)).cast("long").alias("n_missing"),
     )
+
+
+def read_csv_file(spark, path: str) -> DataFrame:
+    """One wide CSV file (or a folder of files with the same header) read
+    with Spark's CSV reader: header line, inferred column types, '-' as a
+    missing cell, white space around cells ignored."""
+    return (
+        spark.read.option("header", True)
+        .option("inferSchema", True)
+        .option("nullValue", "-")
+        .option("ignoreLeadingWhiteSpace", True)
+        .option("ignoreTrailingWhiteSpace", True)
+        .csv(path)
+    )
+
+
+def table_to_points(table: DataFrame, metric: str, label: str | None = None) -> DataFrame:
+    """Points of a wide table: one per numeric cell, metric ``metric``,
+    series the column name, ts the start of the row's period label (the
+    first column unless ``label`` names another).  Missing, non-numeric and
+    non-finite cells and rows with another kind of label give no point."""
+    label = label or table.columns[0]
+    values = [c for c in table.columns if c != label]
+    long = table.select(
+        period_start(F.col(label).cast("string")).alias("ts"),
+        *[F.col(f"`{c}`").cast("string").alias(c) for c in values],
+    ).unpivot("ts", [F.col(f"`{c}`") for c in values], "series", "cell")
+    return long.select(
+        F.lit(metric).alias("metric"),
+        "series",
+        "ts",
+        parse_number(F.col("cell")).alias("value"),
+    ).where(F.col("ts").isNotNull() & F.col("value").isNotNull())

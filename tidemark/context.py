@@ -52,7 +52,8 @@ def session_columns(name: str, build):
     that only refer to columns by name do not depend on a DataFrame, so a
     job reuses them instead of rebuilding them for every query.
     """
-    key = (id(SparkContext._active_spark_context), name)
+    sc = SparkContext._active_spark_context
+    key = (sc.applicationId, sc.startTime, name) if sc is not None else (None, None, name)
     if key not in _COLUMNS:
         _COLUMNS[key] = build()
     return _COLUMNS[key]

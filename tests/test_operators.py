@@ -163,3 +163,24 @@ def test_series_json_round_trip(spark, data_root, scratch):
         assert r.n_points == len(doc["dps"])
     lines = spark.read.text(f"{out}/json").count()
     assert lines == len(rows)
+
+
+def test_neighbours_across_chunks_with_gaps(spark):
+    from tidemark.operators.neighbours import with_neighbours
+
+    # Made up for the test: two series with points hours apart and empty hours between.
+    rng = np.random.default_rng(5)
+    t0 = dt.datetime(2024, 3, 1)
+    rows = []
+    for key in ("a", "b"):
+        seconds = sorted(set(int(x) for x in rng.integers(0, 20 * 3600, 60)))
+        rows += [("m", key, t0 + dt.timedelta(seconds=s), float(i)) for i, s in enumerate(seconds)]
+    df = spark.createDataFrame(rows, "metric string, series_key string, ts timestamp, value double")
+    got = {(r.series_key, r.ts): (r.prev_ts, r.prev_value, r.next_ts, r.next_value)
+           for r in with_neighbours(df, ["metric", "series_key"]).collect()}
+    for key in ("a", "b"):
+        pts = sorted((ts, v) for _, k, ts, v in rows if k == key)
+        for i, (ts, _) in enumerate(pts):
+            prev = pts[i - 1] if i > 0 else (None, None)
+            nxt = pts[i + 1] if i + 1 < len(pts) else (None, None)
+            assert got[(key, ts)] == (*prev, *nxt)

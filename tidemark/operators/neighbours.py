@@ -2,7 +2,7 @@
 whole series into one task.
 
 A window over a whole series is a single task per series.  Here the window
-runs per (series, chunk) with chunks of one UTC day by default; the first and
+runs per (series, chunk) with chunks of one hour by default; the first and
 last point of each chunk take their missing neighbour from the nearest chunk
 with points, found on a small table of one row per (series, chunk).
 """
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DAY_MS = 86_400_000
+HOUR_MS = 3_600_000
 
 
 def with_neighbours(
@@ -22,7 +22,7 @@ def with_neighbours(
     keys: Sequence[str],
     ts: str = "ts",
     value: str = "value",
-    chunk_ms: int = DAY_MS,
+    chunk_ms: int = HOUR_MS,
     want_next: bool = True,
 ) -> DataFrame:
     """Add ``prev_ts``, ``prev_value`` (and ``next_ts``, ``next_value``).

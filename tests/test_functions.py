@@ -87,3 +87,26 @@ def test_wide_csv_file_to_points(spark, scratch):
         ("rain", "North.Island", dt.datetime(2000, 1, 1), 1.5),
         ("rain", "North.Island", dt.datetime(2000, 4, 1), 2.0),
     ]
+
+
+def test_series_key_round_trips_awkward_text(spark):
+    import json
+    import random
+
+    # Made up for the test: tag texts with quotes, backslashes, control
+    # characters, separators and non-ASCII characters.
+    rnd = random.Random(1)
+    alphabet = ['a', 'Z', ' ', '"', '\\', '/', '\n', '\t', '\x00', '\x1f', '\x7f', 'é', '中', '😀', ',', ':', '{']
+    maps = []
+    for _ in range(200):
+        m = {}
+        for _ in range(rnd.randint(0, 4)):
+            key = "".join(rnd.choice(alphabet) for _ in range(rnd.randint(1, 4)))
+            m[key] = "".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 4)))
+        maps.append((m,))
+    df = spark.createDataFrame(maps, "tags map<string,string>")
+    for r in df.select("tags", series_key(F.col("tags")).alias("k")).collect():
+        members = json.loads(r.k, object_pairs_hook=list)
+        assert dict(members) == r.tags
+        assert [k.encode("utf-8") for k, _ in members] == sorted(k.encode("utf-8") for k in r.tags)
+        assert "\n" not in r.k

@@ -13,9 +13,13 @@ the smallest id that links lead to names the group.
   very precisely for similar sets, so unlike pairs are dropped before any
   text is moved.
 - Equal sets are one node.  In each band every member is first compared with
-  the member of smallest id; that ties groups of copies together with one
-  comparison per member.  Only members that are then still in different
-  groups are compared with each other.
+  one leader, the member that shares most with others; that ties groups of
+  copies together with one comparison per member.
+- Only members that are then still in different groups are compared with each
+  other, by sketches of many more minima.  No pair leaves that comparison
+  unless its sketches are as close as those of linked documents.  Its time
+  still grows with the square of the members of a band that are alike but not
+  linked; five minima per band keep these few.
 """
 
 from __future__ import annotations
@@ -34,9 +38,14 @@ from tidemark.llm.words import BETWEEN_SPACES, Words, mix, sequence_hashes, spli
 
 ROWS = 5
 BANDS = 40
-SKETCH_BITS = 512
-
-_SEEDS = mix(np.arange(1, 2 * ROWS * BANDS + 1, dtype=np.uint64)) >> np.uint64(32)
+#: Minima folded into a sketch, and its bits: for pairs with a leader, and for
+#: pairs of the rest.
+COARSE = (ROWS * BANDS, 512)
+FINE = (1_000, 2_048)
+#: Ids sent to all tasks at most; more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
+
+_SEEDS = mix(np.arange(1, 2 * max(COARSE[0], FINE[0]) + 1, dtype=np.uint64)) >> np.uint64(32)
 _FLIPS = _SEEDS[::2].astype(np.uint32)
 _FACTORS = _SEEDS[1::2].astype(np.uint32) | np.uint32(1)
 
@@ -57,11 +66,11 @@ def shingle_sets(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(sets) if sets else np.zeros(0, np.uint64), np.cumsum(sizes)
 
 
-def _minima(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
+def _minima(shingles: np.ndarray, first: np.ndarray, count: int) -> np.ndarray:
     """One row per hash function, one column per set; no set is empty."""
     keys = (shingles >> np.uint64(32)).astype(np.uint32)
-    out = np.empty((ROWS * BANDS, len(first) - 1), dtype=np.uint32)
-    for i in range(len(out)):
+    out = np.empty((count, len(first) - 1), dtype=np.uint32)
+    for i in range(count):
         out[i] = np.minimum.reduceat((keys ^ _FLIPS[i]) * _FACTORS[i], first[:-1])
     return out
 
@@ -74,14 +83,14 @@ def _bands(minima: np.ndarray) -> np.ndarray:
     return keys.T
 
 
-def _odd_sketches(minima: np.ndarray) -> np.ndarray:
+def _odd_sketches(minima: np.ndarray, bits: int) -> np.ndarray:
     """Bit b of a set's sketch tells whether an odd number of its minima fall
     on b; as 64-bit words."""
-    place = mix((np.arange(len(minima), dtype=np.uint64)[:, None] << np.uint64(32)) | minima) % np.uint64(SKETCH_BITS)
+    place = mix((np.arange(len(minima), dtype=np.uint64)[:, None] << np.uint64(32)) | minima) % np.uint64(bits)
     sets = minima.shape[1]
-    flat = place.astype(np.int64) + np.arange(sets) * SKETCH_BITS
-    odd = (np.bincount(flat.ravel(), minlength=sets * SKETCH_BITS) & 1).astype(np.uint8)
-    return np.packbits(odd.reshape(sets, SKETCH_BITS), axis=1).view(np.int64)
+    flat = place.astype(np.int64) + np.arange(sets) * bits
+    odd = (np.bincount(flat.ravel(), minlength=sets * bits) & 1).astype(np.uint8)
+    return np.packbits(odd.reshape(sets, bits), axis=1).view(np.int64)
 
 
 def _lists(values: np.ndarray, filled: np.ndarray) -> pa.Array:
@@ -109,16 +118,16 @@ def signature(text: Column, shingle_words: int) -> Column:
                 for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)
             ]
             if full.any():
-                minima = _minima(sets, np.concatenate((first[:-1][full], first[-1:])))
+                minima = _minima(sets, np.concatenate((first[:-1][full], first[-1:])), COARSE[0])
                 bands.append(_bands(minima).view(np.int64))
-                sketches.append(_odd_sketches(minima))
+                sketches.append(_odd_sketches(minima, COARSE[1]))
         full = np.concatenate(filled or [np.zeros(0, dtype=bool)])
         return pa.StructArray.from_arrays(
             [
                 pa.array(np.concatenate(sizes or [np.zeros(0, dtype=np.int64)])),
                 pa.array(digests, type=pa.binary()),
                 _lists(np.concatenate(bands or [np.zeros((0, BANDS), np.int64)]), full),
-                _lists(np.concatenate(sketches or [np.zeros((0, SKETCH_BITS // 64), np.int64)]), full),
+                _lists(np.concatenate(sketches or [np.zeros((0, COARSE[1] // 64), np.int64)]), full),
             ],
             names=["n_shingles", "digest", "bands", "sketch"],
         )
@@ -126,21 +135,40 @@ def signature(text: Column, shingle_words: int) -> Column:
     return sign.asNondeterministic()(text)
 
 
-def most_differing_bits(similarity: float) -> int:
+def fine_sketch(text: Column, shingle_words: int) -> Column:
+    """Odd sketch of a text's shingle set for close comparison; empty for a
+    text without words."""
+
+    @F.arrow_udf("array<long>")
+    def sketch(texts: pa.Array) -> pa.Array:
+        out, filled = [np.zeros((0, FINE[1] // 64), np.int64)], [np.zeros(0, dtype=bool)]
+        for data, offsets in text_chunks(texts):
+            sets, first = shingle_sets(split_words(data, offsets, BETWEEN_SPACES), shingle_words)
+            filled.append(np.diff(first) > 0)
+            if len(sets):
+                starts = np.concatenate((first[:-1][filled[-1]], first[-1:]))
+                out.append(_odd_sketches(_minima(sets, starts, FINE[0]), FINE[1]))
+        return _lists(np.concatenate(out), np.concatenate(filled))
+
+    return sketch.asNondeterministic()(text)
+
+
+def most_differing_bits(similarity: float, minima: int, bits: int) -> int:
     """Bits in which two sketches of sets this similar differ at most.
 
     Each of the minima differs with probability 1 - similarity and then flips
-    two bits.  The bound lies six standard deviations above that mean.
+    two bits, of which some fall together.  The bound lies five standard
+    deviations above the mean.
     """
-    minima, miss = ROWS * BANDS, 1 - similarity
-    flips = 2 * (minima * miss + 6 * math.sqrt(minima * miss * similarity))
-    mean = SKETCH_BITS / 2 * (1 - math.exp(-2 * flips / SKETCH_BITS))
-    return math.ceil(mean + 3 * math.sqrt(SKETCH_BITS) / 2)
+    miss = 1 - similarity
+    flips = 2 * (minima * miss + 5 * math.sqrt(minima * miss * similarity))
+    return math.ceil(bits / 2 * (1 - math.exp(-2 * flips / bits)))
 
 
-def _differing_bits(a: str, b: str) -> Column:
-    bits = [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_BITS // 64)]
-    return sum(bits[1:], bits[0])
+def _alike(a: str, b: str, similarity: float, kind: tuple[int, int]) -> Column:
+    """Whether two sketches are as close as those of linked documents."""
+    bits = [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(kind[1] // 64)]
+    return sum(bits[1:], bits[0]) <= most_differing_bits(similarity, *kind)
 
 
 def _overlap(a: Column, b: Column, shingle_words: int) -> Column:
@@ -165,17 +193,20 @@ def _overlap(a: Column, b: Column, shingle_words: int) -> Column:
     return overlap.asNondeterministic()(a, b)
 
 
-def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
+def _texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rows of ``texts`` with one of these ids.  Few ids go to the texts,
+    so that only the texts wanted are moved."""
+    ids = saved(ids.distinct())
+    return texts.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id", "left_semi")
+
+
+def _links(pairs: DataFrame, texts: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
     """The ``pairs`` (a, b) whose full shingle sets are similar enough."""
-    sketches = nodes.select("id", "sketch")
-    near = (
-        pairs.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
-        .where(_differing_bits("sketch_a", "sketch_b") <= most_differing_bits(similarity))
-        .select("a", "b")
-    )
-    compared = near.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
+    pairs = saved(pairs)
+    wanted = _texts_of(pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))), texts)
+    compared = pairs.join(wanted.toDF("b", "text_b"), "b").join(wanted.toDF("a", "text_a"), "a")
     percent = round(100 * similarity)
-    return (
+    return saved(
         compared.select("a", "b", _overlap(F.col("text_a"), F.col("text_b"), shingle_words).alias("sets"))
         .where(F.col("sets.common") * 100 >= F.col("sets.either") * percent)
         .select("a", "b")
@@ -183,6 +214,39 @@ def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, shingle_words:
     )
 
 
+def _leader_pairs(members: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
+    """Each member of a band with the band's leader, if their sketches are alike."""
+    reach = members.groupBy("id").agg(F.sum("n").alias("reach"))
+    leaders = members.join(reach, "id").groupBy("band").agg(F.max(F.struct("reach", "id"))["id"].alias("leader"))
+    sketches = nodes.select("id", "sketch")
+    return (
+        members.join(leaders, "band").where("id != leader")
+        .select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
+        .join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
+        .where(_alike("sketch_a", "sketch_b", similarity, COARSE))
+        .select("a", "b")
+    )
+
+
+def _pairs_across(members: DataFrame, groups: DataFrame, texts: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
+    """Members of one band that are in different groups and have like sketches."""
+    grouped = (
+        members.join(groups.withColumnRenamed("node", "id"), "id", "left")
+        .select("band", "id", F.coalesce("component", "id").alias("component"))
+    )
+    mixed = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    apart = saved(grouped.join(mixed.select("band"), "band"))
+    sketches = _texts_of(apart.select("id"), texts).select("id", fine_sketch(F.col("text"), shingle_words).alias("sketch"))
+    apart = saved(apart.join(sketches.where(F.size("sketch") > 0).dropDuplicates(["id"]), "id"))
+    a, b = (apart.toDF(*(c if c == "band" else f"{c}_{side}" for c in apart.columns)) for side in "ab")
+    return (
+        a.join(b, "band")
+        .where(F.col("component_a") < F.col("component_b"))
+        .where(_alike("sketch_a", "sketch_b", similarity, FINE))
+        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+    )
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5, similarity: float = 0.8
 ) -> DataFrame:
@@ -202,32 +266,11 @@ def near_duplicate_groups(
         named.groupBy("digest").agg(F.min(F.struct("id", "bands", "sketch")).alias("n")).select("digest", "n.*")
     )
     in_bands = nodes.select("id", F.explode("bands").alias("band"))
-    shared = (
-        in_bands.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
-        .where("leader != last").select("band", "leader")
-    )
+    shared = in_bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = saved(in_bands.join(shared, "band"))
-    to_leader = members.where("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    ties = saved(_links(to_leader, nodes, texts, shingle_words, similarity))
+    ties = _links(_leader_pairs(members, nodes, similarity), texts, shingle_words, similarity)
     groups = saved(connected_components(ties))
-
-    # What shares a band but is not yet in one group.
-    grouped = (
-        members.join(groups.withColumnRenamed("node", "id"), "id", "left")
-        .select("band", "id", F.coalesce("component", "id").alias("component"))
-    )
-    split = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    apart = grouped.join(split.where("low != high").select("band"), "band").join(nodes.select("id", "sketch"), "id")
-    a, b = (apart.toDF(*(f"{c}_{side}" if c != "band" else c for c in apart.columns)) for side in "ab")
-    across = (
-        a.join(b, "band")
-        .where("component_a < component_b")
-        .where(_differing_bits("sketch_a", "sketch_b") <= most_differing_bits(similarity))
-        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
-        .join(to_leader, ["a", "b"], "left_anti")
-        .join(to_leader.toDF("b", "a"), ["a", "b"], "left_anti")
-    )
-    more = saved(_links(across, nodes, texts, shingle_words, similarity))
+    more = _links(_pairs_across(members, groups, texts, shingle_words, similarity), texts, shingle_words, similarity)
     if not more.isEmpty():
         groups = connected_components(ties.unionByName(more))
 

@@ -229,7 +229,8 @@ def _leader_pairs(members: DataFrame, nodes: DataFrame, similarity: float) -> Da
 
 
 def _pairs_across(members: DataFrame, groups: DataFrame, texts: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
-    """Members of one band that are in different groups and have like sketches."""
+    """Pairs that share a band, are in different groups and have like sketches;
+    each comes from the first band it shares."""
     grouped = (
         members.join(groups.withColumnRenamed("node", "id"), "id", "left")
         .select("band", "id", F.coalesce("component", "id").alias("component"))
@@ -237,13 +238,15 @@ def _pairs_across(members: DataFrame, groups: DataFrame, texts: DataFrame, shing
     mixed = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     apart = saved(grouped.join(mixed.select("band"), "band"))
     sketches = _texts_of(apart.select("id"), texts).select("id", fine_sketch(F.col("text"), shingle_words).alias("sketch"))
-    apart = saved(apart.join(sketches.where(F.size("sketch") > 0).dropDuplicates(["id"]), "id"))
+    own = apart.groupBy("id").agg(F.collect_set("band").alias("bands"))  # BANDS at most
+    apart = saved(apart.join(sketches.where(F.size("sketch") > 0).dropDuplicates(["id"]), "id").join(own, "id"))
     a, b = (apart.toDF(*(c if c == "band" else f"{c}_{side}" for c in apart.columns)) for side in "ab")
     return (
         a.join(b, "band")
         .where(F.col("component_a") < F.col("component_b"))
         .where(_alike("sketch_a", "sketch_b", similarity, FINE))
-        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+        .where(F.col("band") == F.array_min(F.array_intersect("bands_a", "bands_b")))
+        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
     )
 
 

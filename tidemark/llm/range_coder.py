@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 
-LANES = 2048
+LANES = 4096
 SCALE_BITS = 20
 _LOW = np.uint64(1 << 31)
 _WORD = np.uint64(32)

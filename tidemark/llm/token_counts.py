@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -67,13 +68,19 @@ class PartCounts(dict):
         return sum(map(self.__getitem__, _PART.findall(f" {text}"))) if text else 0
 
 
+@lru_cache(maxsize=1)
+def _part_counts(model_file: str) -> PartCounts:
+    """One memory for all tasks of a Python worker."""
+    return PartCounts(model_file)
+
+
 def with_token_counts(docs: DataFrame, model_file: str, text_column: str = "text", into: str = "n_tokens") -> DataFrame:
     """``docs`` with the number of tokens of each text in a column ``into``,
     without begin or end marks; 0 for NULL and empty texts."""
 
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counts = PartCounts(model_file)
+        counts = _part_counts(model_file)
         for batch in batches:
             yield pa.array([counts.text(text) for texts in text_lists(batch) for text in texts], pa.int64())
 

@@ -14,6 +14,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -36,6 +37,7 @@ REMEMBERED = 800_000
 
 #: Before a space and a word.  The tokenizer splits there in any text.
 _WORD = re.compile(r"(?= \S)")
+_WIDE_SPACE = re.compile(r" (?:\s|$)")
 
 BLOCKS = "array<struct<n:long,states:binary,words:binary,crc32:long>>"
 STRETCH = f"part int, first long, n_ids long, doc_ids array<long>, lengths array<long>, frequencies binary, blocks {BLOCKS}"
@@ -64,9 +66,14 @@ class TextEncoder:
         self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _words(self, text: str) -> list[str]:
+        """The text's words: one that starts with a space is what follows that
+        space; any other has a space before it in the text."""
         if not self.by_word or any(token in text for token in self.special):
-            return [text]
-        return _WORD.split(text)
+            return [f" {text}"]
+        if _WIDE_SPACE.search(text) or text.startswith(" "):
+            return [f" {word}" for word in _WORD.split(text)]
+        first, *words = text.split(" ")
+        return [f" {first}", *words]
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and how many are each text's."""
@@ -76,7 +83,8 @@ class TextEncoder:
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         places = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(words)), np.int64, sizes.sum())
         if self.numbers.new:
-            new = [e.ids for e in self.tokenizer.encode_batch_fast(self.numbers.new, add_special_tokens=False)]
+            plain = [word[1:] if word.startswith(" ") else f" {word}" for word in self.numbers.new]
+            new = [e.ids for e in self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)]
             self.numbers.new.clear()
             lengths = np.fromiter(map(len, new), np.int64, len(new))
             self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(lengths)))
@@ -88,6 +96,12 @@ class TextEncoder:
         return ids, np.add.reduceat(lengths, np.cumsum(sizes) - sizes)
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str) -> TextEncoder:
+    """One encoder for all tasks of a Python worker."""
+    return TextEncoder(tokenizer_file)
+
+
 def _with_ends(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """``ids`` with END_ID behind each document."""
     return np.insert(ids, np.cumsum(lengths), END_ID)
@@ -124,7 +138,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, id_column
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, first = TextEncoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        encoder, part, first = _encoder(tokenizer_file), TaskContext.get().partitionId(), 0
         doc_ids, lengths, ids, size = [], [], [], 0
         for batch in batches:
             names, done = batch["id"].to_pylist(), 0

@@ -116,7 +116,7 @@ def test_bucket_percentile_sketch_for_big_buckets(spark, data_root):
         "metric string, series_key string, ts timestamp, value double",
     )
     mixed = pts.select("metric", "series_key", "ts", "value").unionByName(hot)
-    got = {(r.series_key, r.bucket): r for r in sketches.bucket_percentile(mixed, 0.95, "1h", exact_max_points=1000).collect()}
+    got = {(r.series_key, r.bucket): r for r in sketches.bucket_percentile(mixed, 0.95, "1h").collect()}
     hot_row = got[("{}", dt.datetime(2024, 3, 1))]
     vs = [r.value for r in hot.collect()]
     assert hot_row.n == 30_000

@@ -54,13 +54,27 @@ class AnsweringStore:
         return 200, json.dumps(out)
 
 
-def test_sender_retries_then_gives_up_on_a_dead_store():
-    sender = Sender(FlakyStore(fails=2), max_attempts=5, backoff=0.0)
-    assert sender.send("u", "a")[:2] == (204, 3)
-    dead = Sender(lambda url, body: (None, "refused"), max_attempts=5, backoff=0.0, give_up_after=2)
-    assert dead.send("u", "a")[:2] == (None, 5)
-    assert dead.send("u", "b")[:2] == (None, 5)
-    assert dead.send("u", "c")[:3] == (None, 0, "not sent: store unreachable")
+def test_sender_tries_every_body_up_to_five_times():
+    sender = Sender(FlakyStore(fails=2), backoff=0.0)
+    assert [(s.status, s.attempts) for s in sender.send("u", ["a", "b"])] == [(204, 3)] * 2
+    reason = "refused " * 100
+    dead = Sender(lambda url, body: (None, reason), backoff=0.0).send("u", [str(i) for i in range(20)])
+    assert [(s.status, s.attempts, s.error) for s in dead] == [(None, 5, reason)] * 20
+
+
+def test_sender_stores_every_body_after_an_outage():
+    calls, stored = [], set()
+
+    def recovering(url, body):
+        calls.append(body)
+        if len(calls) <= 15:
+            return None, "refused"
+        stored.add(body)
+        return 204, ""
+
+    bodies = [str(i) for i in range(1000)]
+    assert all(s.status == 204 for s in Sender(recovering, backoff=0.0).send("u", bodies))
+    assert stored == set(bodies)
 
 
 def test_send_payloads_records_one_receipt_per_batch(spark, data_root):

@@ -11,6 +11,7 @@ from __future__ import annotations
 import time
 import urllib.error
 import urllib.request
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 
@@ -42,35 +43,39 @@ def ok(status: int | None) -> bool:
     return status is not None and 200 <= status <= 299
 
 
+@dataclass(frozen=True)
+class Sent:
+    """Outcome of one body: final status, attempts made, error and answer."""
+
+    status: int | None
+    attempts: int
+    error: str | None
+    text: str
+
+
 @dataclass
 class Sender:
-    """Posts bodies with retries, and stops trying a store that is down.
+    """Posts bodies in rounds until each is answered for good.
 
-    Each body gets up to ``max_attempts`` attempts while the failure is
-    retryable, sleeping ``backoff * 2**k`` seconds before attempt k+1.  After
-    ``give_up_after`` bodies in a row got no answer at all, later bodies of
-    the same task are not sent; they are reported with 0 attempts so they
-    can be sent again later.
+    A round posts every body that is still open once; those whose failure is
+    retryable go into the next round, ``backoff * 2**k`` seconds later, up to
+    ``max_attempts`` rounds.  So a store that is down costs a task one wait per
+    round, however many bodies it has, and every body is tried.
     """
 
     transport: object
     max_attempts: int = 5
     backoff: float = 0.05
-    give_up_after: int = 3
-    _dead_in_a_row: int = 0
-
-    def send(self, url: str, body: str) -> tuple[int | None, int, str | None, str]:
-        """(status, attempts, error, answer text) of one body."""
-        if self._dead_in_a_row >= self.give_up_after:
-            return None, 0, "not sent: store unreachable", ""
-        status, text, attempts = None, "", 0
+
+    def send(self, url: str, bodies: Sequence[str]) -> list[Sent]:
+        """The outcomes, in the order of ``bodies``."""
+        out: dict[int, Sent] = {}
+        waiting = list(range(len(bodies)))
         for attempt in range(self.max_attempts):
-            if attempt:
+            if attempt and waiting:
                 time.sleep(self.backoff * 2 ** (attempt - 1))
-            status, text = self.transport(url, body)
-            attempts = attempt + 1
-            if not retryable(status):
-                break
-        self._dead_in_a_row = self._dead_in_a_row + 1 if status is None else 0
-        error = None if ok(status) else (text[:500] if text else f"status {status}")
-        return status, attempts, error, text
+            for i in waiting:
+                status, text = self.transport(url, bodies[i])
+                out[i] = Sent(status, attempt + 1, None if ok(status) else text or f"status {status}", text)
+            waiting = [i for i in waiting if retryable(out[i].status)]
+        return [out[i] for i in range(len(bodies))]

@@ -67,10 +67,10 @@ def send_payloads(
         sender = Sender(transport, max_attempts=max_attempts, backoff=backoff)
         for frame in frames:
             out = []
-            for batch_id, metric, n_points, payload in frame.itertuples(index=False, name=None):
-                status, attempts, error, _ = sender.send(url, payload)
-                out.append((batch_id, metric, n_points, status, attempts,
-                            pd.Timestamp.now(tz="UTC").tz_localize(None), error))
+            sent = sender.send(url, frame["payload"].tolist())
+            for (batch_id, metric, n_points, _), s in zip(frame.itertuples(index=False, name=None), sent, strict=True):
+                out.append((batch_id, metric, n_points, s.status, s.attempts,
+                            pd.Timestamp.now(tz="UTC").tz_localize(None), s.error))
             yield pd.DataFrame(out, columns=[f.name for f in RECEIPT_SCHEMA.fields]).astype(
                 {"status": "Int32", "attempts": "Int32", "n_points": "Int32"}
             )
@@ -136,10 +136,10 @@ def fetch_answers(requests: DataFrame, url: str, transport=None, max_attempts: i
         sender = Sender(transport, max_attempts=max_attempts, backoff=backoff)
         for frame in frames:
             out = []
-            for answer_id, request in frame.itertuples(index=False, name=None):
-                status, attempts, error, text = sender.send(url, request)
-                out.append((answer_id, request, status, pd.Timestamp.now(tz="UTC").tz_localize(None),
-                            text if status is not None else None, attempts, error))
+            sent = sender.send(url, frame["request"].tolist())
+            for (answer_id, request), s in zip(frame.itertuples(index=False, name=None), sent, strict=True):
+                out.append((answer_id, request, s.status, pd.Timestamp.now(tz="UTC").tz_localize(None),
+                            s.text if s.status is not None else None, s.attempts, s.error))
             yield pd.DataFrame(out, columns=[f.name for f in ANSWER_SCHEMA.fields]).astype(
                 {"status": "Int32", "attempts": "Int32"}
             )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.buckets import bucket_start
@@ -13,44 +13,33 @@ from tidemark.functions.epochs import utc_date
 SERIES = ("metric", "series_key")
 
 
-# Buckets up to this many points get the exact, interpolated percentile;
-# larger ones a sketch whose rank error (1 / SKETCH_ACCURACY of the bucket)
-# is far inside a one-percent band.
-EXACT_MAX_POINTS = 10_000
-SKETCH_ACCURACY = 10_000
-
-
 def bucket_percentile(
-    points: DataFrame,
-    p: float = 0.95,
-    interval: str = "1h",
-    keys: Sequence[str] = SERIES,
-    exact_max_points: int = EXACT_MAX_POINTS,
+    points: DataFrame, p: float = 0.95, interval: str = "1h", keys: Sequence[str] = SERIES
 ) -> DataFrame:
-    """The p-th percentile of every (series, bucket), with the exact count.
-
-    Small buckets need the exact answer: with one or two points a sampled
-    value cannot lie between the interpolated neighbouring percentiles.
-    Spark's exact ``percentile`` keeps a counter per distinct value of a
-    group, though, which a bucket holding a large share of all rows would
-    not fit.  So the points are first counted per bucket (a partial
-    aggregation), the counts are joined back (a shuffle join that adaptive
-    execution splits for a hot bucket), and buckets above
-    ``exact_max_points`` are summarized by ``percentile_approx``, whose
-    merge needs bounded memory per group however big it is.
+    """The p-th percentile of every (series, bucket), with its count ``n``.
+
+    Exact, and interpolated between the two nearest values.  Equal values are
+    counted before they are shuffled; a running count over the sorted values
+    then tells which two surround the wanted place.  A big bucket is sorted
+    on disk if need be, never held in memory.
     """
-    keys = list(keys)
-    name = f"p{round(p * 100)}"
-    bucketed = points.withColumn("bucket", bucket_start(F.col("ts"), interval))
-    counts = bucketed.groupBy(*keys, "bucket").agg(F.count(F.lit(1)).alias("n"))
-    marked = bucketed.join(counts, on=[*keys, "bucket"]).withColumn("_big", F.col("n") > exact_max_points)
-    small = marked.where(~F.col("_big")).groupBy(*keys, "bucket").agg(
-        F.first("n").alias("n"), F.percentile(F.col("value"), F.lit(p)).alias(name)
+    keys = [*keys, "bucket"]
+    counted = (
+        points.withColumn("bucket", bucket_start(F.col("ts"), interval))
+        .groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_times"))
+    )
+    bucket = Window.partitionBy(*keys)
+    so_far = bucket.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    place = F.lit(p) * (F.col("n") - 1)
+    ranked = (
+        counted.withColumn("_upto", F.sum("_times").over(so_far)).withColumn("n", F.sum("_times").over(bucket))
+        .withColumn("_place", place)
     )
-    big = marked.where(F.col("_big")).groupBy(*keys, "bucket").agg(
-        F.first("n").alias("n"), F.percentile_approx(F.col("value"), F.lit(p), SKETCH_ACCURACY).alias(name)
+    low, high = (F.min(F.when(F.col("_upto") > end("_place"), F.col("value"))) for end in (F.floor, F.ceil))
+    part = F.first(F.col("_place") - F.floor("_place"))
+    return ranked.groupBy(*keys).agg(
+        F.first("n").alias("n"), ((1 - part) * low + part * high).alias(f"p{round(p * 100)}")
     )
-    return small.unionByName(big)
 
 
 def series_count_per_day(points: DataFrame, relative_error: float = 0.01) -> DataFrame:

@@ -36,15 +36,16 @@ PARTITION_COLUMNS = ["metric", "day"]
 def write_points(points: DataFrame, path: str, mode: str = "append", partitions: int | None = None) -> None:
     """Append (by default) points to the store at ``path``.
 
+    ``partitions`` tasks write, by default as many as a shuffle has; without a
+    fixed number, a small write with many folders would end up in one task.
     Timestamps are written as microsecond INT64 so they round-trip exactly.
     """
     spark = points.sparkSession
     cols = [f.name for f in STORE_SCHEMA.fields]
     ordered = points.select(*cols)
     keys = ["metric", "day", "series_key", "ts"]
-    laid_out = (
-        ordered.repartitionByRange(partitions, *keys) if partitions else ordered.repartitionByRange(*keys)
-    ).sortWithinPartitions(*keys)
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = ordered.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys)
     previous = spark.conf.get("spark.sql.parquet.outputTimestampType", None)
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     try:

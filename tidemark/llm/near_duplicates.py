@@ -165,9 +165,10 @@ def most_differing_bits(similarity: float, minima: int, bits: int) -> int:
     return math.ceil(bits / 2 * (1 - math.exp(-2 * flips / bits)))
 
 
-def _alike(a: str, b: str, similarity: float, kind: tuple[int, int]) -> Column:
-    """Whether two sketches are as close as those of linked documents."""
-    bits = [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(kind[1] // 64)]
+def _alike(a: list[Column], b: list[Column], similarity: float, kind: tuple[int, int]) -> Column:
+    """Whether two sketches, given by their words, are as close as those of
+    linked documents."""
+    bits = [F.bit_count(x.bitwiseXOR(y)) for x, y in zip(a, b, strict=True)]
     return sum(bits[1:], bits[0]) <= most_differing_bits(similarity, *kind)
 
 
@@ -223,7 +224,7 @@ def _leader_pairs(members: DataFrame, nodes: DataFrame, similarity: float) -> Da
         members.join(leaders, "band").where("id != leader")
         .select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
         .join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
-        .where(_alike("sketch_a", "sketch_b", similarity, COARSE))
+        .where(_alike(*([F.col(c)[i] for i in range(COARSE[1] // 64)] for c in ("sketch_a", "sketch_b")), similarity, COARSE))
         .select("a", "b")
     )
 
@@ -239,13 +240,20 @@ def _pairs_across(members: DataFrame, groups: DataFrame, texts: DataFrame, shing
     apart = saved(grouped.join(mixed.select("band"), "band"))
     sketches = _texts_of(apart.select("id"), texts).select("id", fine_sketch(F.col("text"), shingle_words).alias("sketch"))
     own = apart.groupBy("id").agg(F.collect_set("band").alias("bands"))  # BANDS at most
-    apart = saved(apart.join(sketches.where(F.size("sketch") > 0).dropDuplicates(["id"]), "id").join(own, "id"))
+    # A column per word keeps the comparison short enough for the JVM to compile.
+    words = [f"word{i}" for i in range(FINE[1] // 64)]
+    details = saved(
+        sketches.where(F.size("sketch") > 0).dropDuplicates(["id"]).join(own, "id")
+        .select("id", "bands", *(F.coalesce(F.col("sketch")[i], F.lit(0)).alias(c) for i, c in enumerate(words)))
+    )
+    apart = apart.join(details, "id")
     a, b = (apart.toDF(*(c if c == "band" else f"{c}_{side}" for c in apart.columns)) for side in "ab")
+    shared_before = F.exists("bands_a", lambda x: (x < F.col("band")) & F.array_contains("bands_b", x))
     return (
         a.join(b, "band")
         .where(F.col("component_a") < F.col("component_b"))
-        .where(_alike("sketch_a", "sketch_b", similarity, FINE))
-        .where(F.col("band") == F.array_min(F.array_intersect("bands_a", "bands_b")))
+        .where(_alike(*([F.col(f"{c}_{side}") for c in words] for side in "ab"), similarity, FINE))
+        .where(~shared_before)
         .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import saved
+from tidemark.llm.tables import free_shuffles, saved
 
 
 def _toward_smallest(links: DataFrame) -> DataFrame:
@@ -50,5 +50,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         if now == state:
             break
         state = now
+    free_shuffles(links.sparkSession)
     roots = links.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.tables import documents, saved
+from tidemark.llm.tables import documents, free_shuffles, saved
 from tidemark.llm.words import BETWEEN_SPACES, Words, mix, sequence_hashes, split_words, text_chunks
 
 ROWS = 5
@@ -207,12 +207,14 @@ def _links(pairs: DataFrame, texts: DataFrame, shingle_words: int, similarity: f
     wanted = _texts_of(pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))), texts)
     compared = pairs.join(wanted.toDF("b", "text_b"), "b").join(wanted.toDF("a", "text_a"), "a")
     percent = round(100 * similarity)
-    return saved(
+    links = saved(
         compared.select("a", "b", _overlap(F.col("text_a"), F.col("text_b"), shingle_words).alias("sets"))
         .where(F.col("sets.common") * 100 >= F.col("sets.either") * percent)
         .select("a", "b")
         .distinct()
     )
+    free_shuffles(links.sparkSession)
+    return links
 
 
 def _leader_pairs(members: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:

@@ -20,3 +20,12 @@ def saved(df: DataFrame) -> DataFrame:
     share, so later reads neither repeat the work nor depend on an executor."""
     shared_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files that no table needs any more.
+
+    Spark does so once the driver's JVM has collected what refers to them,
+    which may take hours by itself while the executors' disks fill up.
+    """
+    spark.sparkContext._jvm.System.gc()

@@ -19,7 +19,7 @@ from tidemark.llm.language_id import PIECES_FILE, UNKNOWN, identify_languages, l
 from tidemark.llm.mixing import mixed_documents
 from tidemark.llm.near_duplicates import near_duplicate_groups
 from tidemark.llm.sharding import stratified_shards
-from tidemark.llm.tables import benchmark, documents
+from tidemark.llm.tables import benchmark, documents, saved
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,10 +32,15 @@ def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near-equal texts, keep the one with the smallest id."""
-    groups = near_duplicate_groups(docs)
+    """Of each group of near-equal texts, keep the one with the smallest id;
+    of rows that repeat an id and its text, keep one."""
+    groups = saved(near_duplicate_groups(docs))
     copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    once = kept.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    again = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    return once.unionByName(again)
 
 
 def without_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -28,18 +28,15 @@ def new_table_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session has cores.
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Deal the rows of a scan to as many tasks as the session setting
+    ``spark.tidemark.scan.partitions`` names; unset, the scan stays as it is.
 
-    A small input (one file, one row group) is read by a single task, which
-    would then do all the per-row parsing alone; a round-robin repartition
-    hands those rows to every core.  Scans of large inputs already have more
-    splits than cores and are returned unchanged, so they pay no shuffle.
+    A file with one row group is read by one task, which would then parse all
+    rows alone.  Set this for such inputs only: it shuffles the whole table.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get("spark.tidemark.scan.partitions", None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 _COLUMNS: dict = {}

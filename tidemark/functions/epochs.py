@@ -34,6 +34,15 @@ def epoch_millis(raw: Column, unit: str | None = None) -> Column:
     return F.when(F.abs(raw) >= MILLIS_THRESHOLD, raw).otherwise(seconds)
 
 
+def maybe_between(raw: Column, first_ms: int, last_ms: int) -> Column:
+    """Whether a raw epoch, in whichever unit, can lie between two times.
+
+    Compares the column itself, so a file reader can skip what is outside.
+    A few other rows pass too; an exact test has to follow.
+    """
+    return raw.between(first_ms // 1000, last_ms // 1000) | raw.between(first_ms, last_ms)
+
+
 def epoch_to_timestamp(raw: Column, unit: str | None = None) -> Column:
     """UTC timestamp of a raw epoch; NULL when negative or past year 9999."""
     ms = epoch_millis(raw, unit)

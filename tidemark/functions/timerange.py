@@ -56,6 +56,11 @@ def resolve_bound(bound, now: dt.datetime | None = None) -> dt.datetime:
     raise TypeError(f"unsupported time bound: {bound!r}")
 
 
+def bound_millis(bound: dt.datetime) -> int:
+    """Epoch milliseconds of a resolved bound, rounded down."""
+    return (bound - dt.datetime(1970, 1, 1, tzinfo=UTC)) // dt.timedelta(milliseconds=1)
+
+
 def interval_millis(interval: str) -> int:
     """Width in milliseconds of a fixed interval such as '15m' or '1h'."""
     m = _WIDTH.match(interval.strip())

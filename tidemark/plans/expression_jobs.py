@@ -64,7 +64,7 @@ def aligned_operands(pts: DataFrame, metrics: dict[str, str], start, end, filter
 
 
 def _memory_operands(spark: SparkSession, data_dir: str) -> DataFrame:
-    pts = points(spark, data_dir, ["sys.mem.used", "sys.mem.free"])
+    pts = points(spark, data_dir, ["sys.mem.used", "sys.mem.free"], START, END)
     return aligned_operands(pts, {"a": "sys.mem.used", "b": "sys.mem.free"}, START, END, MEMORY_FILTER, "1h")
 
 
@@ -127,7 +127,7 @@ def sum_of_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes in plus bytes out of data center ams1, per exact timestamp over
     one day, collapsed to one series."""
     start, end = dt.datetime(2024, 3, 12, tzinfo=UTC), dt.datetime(2024, 3, 13, tzinfo=UTC)
-    pts = points(spark, data_dir, ["sys.net.bytes_in", "sys.net.bytes_out"])
+    pts = points(spark, data_dir, ["sys.net.bytes_in", "sys.net.bytes_out"], start, end)
     filters = {"dc": "ams1"}
     ops = {"m1": "sys.net.bytes_in", "m2": "sys.net.bytes_out"}
     grid = fill_operands(aligned_operands(pts, ops, start, end, filters, None, agg="sum"), list(ops), "nan")

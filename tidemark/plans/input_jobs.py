@@ -14,6 +14,7 @@ from tidemark.operators.downsample import downsample
 from tidemark.operators.filters import tag_filter, time_range
 from tidemark.plans.tables import read_table
 from tidemark.sources import answers, store, uploads, wide_csv
+from tidemark.sources.events import events_between
 from tidemark.sources.events import events_to_points as events_to_points_op
 from tidemark.functions.epochs import utc_date
 from tidemark.functions.tags import series_key as key_of
@@ -29,9 +30,10 @@ def events_to_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_peak_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest purchase per user and day, summed per shard for shards 0 and
     1 over two weeks."""
-    pts = events_to_points_op(read_table(spark, data_dir, "events")).where(F.col("metric") == "purchase")
-    pts = tag_filter(time_range(pts, dt.datetime(2024, 1, 1, tzinfo=UTC), dt.datetime(2024, 1, 15, tzinfo=UTC)),
-                     {"shard": "0|1"})
+    start, end = dt.datetime(2024, 1, 1, tzinfo=UTC), dt.datetime(2024, 1, 15, tzinfo=UTC)
+    events = events_between(read_table(spark, data_dir, "events"), start, end)
+    pts = events_to_points_op(events).where(F.col("metric") == "purchase")
+    pts = tag_filter(time_range(pts, start, end), {"shard": "0|1"})
     daily = downsample(pts, "1d", "max")
     return daily.groupBy(F.col("tags")["shard"].alias("shard"), F.col("bucket").alias("day")).agg(
         F.sum("value").alias("value"), F.count(F.lit(1)).alias("n_users")

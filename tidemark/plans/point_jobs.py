@@ -20,7 +20,6 @@ from tidemark.operators.downsample import fill_buckets, first_last
 from tidemark.operators.features import feature_matrix as feature_matrix_op
 from tidemark.operators.features import forecast_next_bucket
 from tidemark.operators.filters import tag_filter as tag_filter_op
-from tidemark.operators.filters import time_range
 from tidemark.operators.interpolate import linear_aggregate
 from tidemark.operators.payloads import series_json, write_json_lines, write_payloads
 from tidemark.operators.series import assemble, rate as rate_op, resolve_duplicates
@@ -37,7 +36,7 @@ def at(year: int, month: int, day: int, hour: int = 0) -> dt.datetime:
 def aggregate_across_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """CPU user time of all series combined per timestamp over one day, with
     every basic aggregator: sum, min, max, avg, count and dev."""
-    pts = time_range(points(spark, data_dir, "sys.cpu.user"), at(2024, 3, 6), at(2024, 3, 7))
+    pts = points(spark, data_dir, "sys.cpu.user", at(2024, 3, 6), at(2024, 3, 7))
     out = aggregate_across(pts, ["sum", "min", "max", "avg", "count", "dev"])
     return out.select("ts", "sum", "min", "max", "avg", "count", "dev")
 
@@ -76,7 +75,7 @@ def downsample_first_last(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_empty_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly error sums for one day, every hour present, zero when empty."""
     start, end = at(2024, 3, 15), at(2024, 3, 16)
-    pts = time_range(points(spark, data_dir, "app.http.errors"), start, end)
+    pts = points(spark, data_dir, "app.http.errors", start, end)
     down = downsample_op(pts, "1h", "sum", carry_tags=False)
     return fill_buckets(down, "1h", start, end, policy="zero")
 
@@ -96,7 +95,7 @@ def resolve_duplicate_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """UPS charge summed per data center over half a day, each series
     interpolated linearly at the other series' times."""
-    pts = time_range(points(spark, data_dir, "power.ups.charge_pct"), at(2024, 3, 18), at(2024, 3, 18, 12))
+    pts = points(spark, data_dir, "power.ups.charge_pct", at(2024, 3, 18), at(2024, 3, 18, 12))
     pts = tag_filter_op(pts, {"dc": "*"}).withColumn("dc", F.col("tags")["dc"])
     return linear_aggregate(pts, ["dc"])
 
@@ -162,7 +161,7 @@ def rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relative_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load points of the last 36 hours before a fixed 'now'."""
-    pts = time_range(points(spark, data_dir, "sys.load.1m"), "36h-ago", "now", now=at(2024, 3, 29))
+    pts = points(spark, data_dir, "sys.load.1m", "36h-ago", "now", now=at(2024, 3, 29))
     return pts.select("metric", "series_key", "ts", "value")
 
 
@@ -238,7 +237,7 @@ def export_series_json(spark: SparkSession, data_dir: str, out_dir: str | None =
     """One day of every series as JSON lines, written as text files under
     ``out_dir`` (a fresh folder in the shared folder by default) and read
     back with their metadata."""
-    pts = time_range(points(spark, data_dir), at(2024, 3, 10), at(2024, 3, 11))
+    pts = points(spark, data_dir, None, at(2024, 3, 10), at(2024, 3, 11))
     series = series_json(pts)
     path = out_dir or new_table_path(spark, "series-json")
     staged = path + "/_lines"

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.aggregate import merge_series
-from tidemark.operators.filters import tag_filter, time_range
 from tidemark.operators.query import (
     SubQuery,
     as_lists,
@@ -31,7 +30,7 @@ CPU_START, CPU_END = dt.datetime(2024, 3, 4, tzinfo=UTC), dt.datetime(2024, 3, 5
 def series_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """CPU user time of ams1 prod hosts over one day, summed per group,
     as time-ordered lists."""
-    long = run_subquery(points(spark, data_dir, CPU_QUERY.metric), CPU_QUERY, CPU_START, CPU_END)
+    long = run_subquery(points(spark, data_dir, CPU_QUERY.metric, CPU_START, CPU_END), CPU_QUERY, CPU_START, CPU_END)
     return as_lists(long)
 
 
@@ -52,7 +51,7 @@ def series_query_merged(spark: SparkSession, data_dir: str) -> DataFrame:
         SubQuery("sys.net.bytes_in", {"host": "edge-gw-01"}, "sum"),
         SubQuery("sys.net.bytes_out", {"host": "edge-gw-01"}, "sum"),
     ]
-    pts = points(spark, data_dir, [q.metric for q in queries])
+    pts = points(spark, data_dir, [q.metric for q in queries], start, end)
     return merge_series(run_subqueries(pts, queries, start, end))
 
 
@@ -60,7 +59,7 @@ def series_query_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inbound byte rates summed per data center at each timestamp."""
     start, end = dt.datetime(2024, 3, 5, tzinfo=UTC), dt.datetime(2024, 3, 8, tzinfo=UTC)
     q = SubQuery("sys.net.bytes_in", {"dc": "*"}, "sum", rate=True)
-    long = run_subquery(points(spark, data_dir, q.metric), q, start, end)
+    long = run_subquery(points(spark, data_dir, q.metric, start, end), q, start, end)
     return long.select(F.get_json_object("group_key", "$.dc").alias("dc"), "ts", "value")
 
 
@@ -75,11 +74,11 @@ SEVERAL_END = dt.datetime(2024, 3, 21, tzinfo=UTC)
 
 def several_subqueries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three sub-queries over one day of edge-gw-01, results tagged by index."""
-    pts = points(spark, data_dir, sorted({q.metric for q in SEVERAL}))
+    pts = points(spark, data_dir, sorted({q.metric for q in SEVERAL}), SEVERAL_START, SEVERAL_END)
     return run_subqueries(pts, SEVERAL, SEVERAL_START, SEVERAL_END)
 
 
 def query_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points and series in and out of each of the three sub-queries."""
-    pts = points(spark, data_dir, sorted({q.metric for q in SEVERAL}))
+    pts = points(spark, data_dir, sorted({q.metric for q in SEVERAL}), SEVERAL_START, SEVERAL_END)
     return query_summary_op(pts, SEVERAL, SEVERAL_START, SEVERAL_END)

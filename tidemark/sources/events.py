@@ -2,11 +2,25 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.epochs import floor_to_millis, utc_wall_clock
 from tidemark.functions.tags import series_key
+from tidemark.functions.timerange import as_utc
+
+
+def events_between(events: DataFrame, start: dt.datetime, end: dt.datetime, ts: str = "ts") -> DataFrame:
+    """Events from ``start`` to ``end``, and up to a millisecond later, as
+    points are floored to milliseconds.  Compares the stored column, so a file
+    reader can skip what is outside."""
+    kind = dict(events.dtypes)[ts]
+    start, end = (as_utc(bound) for bound in (start, end + dt.timedelta(milliseconds=1)))
+    zone = "" if kind == "timestamp_ntz" else " UTC"
+    first, last = (F.lit(f"{bound:%Y-%m-%d %H:%M:%S.%f}{zone}").cast(kind) for bound in (start, end))
+    return events.where((F.col(ts) >= first) & (F.col(ts) < last))
 
 
 def events_to_points(

@@ -9,14 +9,18 @@ sides come from one projection, so a single scan feeds both.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.context import session_columns, spread_small_scan
-from tidemark.functions.epochs import MAX_EPOCH_MILLIS, epoch_millis, utc_date
+from tidemark.context import session_columns, spread_scan
+from tidemark.functions.epochs import MAX_EPOCH_MILLIS, epoch_millis, maybe_between, utc_date
 from tidemark.functions.tags import complete_pairs, series_key, tags_from_complete_pairs
+from tidemark.functions.timerange import UTC, bound_millis, resolve_bound
 from tidemark.functions.values import parse_number, trim_space
+from tidemark.operators.filters import time_range
 
 TAG_PAIRS = T.ArrayType(
     T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
@@ -38,14 +42,9 @@ QUARANTINE_COLUMNS = ["request_id", "received_at", "metric", "ts", "value", "rea
 RULES = ("metric", "ts", "value", "tags")
 
 
-def read_raw_points(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
-    """Raw collector points from Parquet, with the explicit raw schema.
-
-    With ``spread``, a scan with fewer splits than cores is spread over all
-    cores (see ``spread_small_scan``).
-    """
-    raw = spark.read.schema(RAW_POINT_SCHEMA).parquet(path)
-    return spread_small_scan(raw) if spread else raw
+def read_raw_points(spark: SparkSession, path: str) -> DataFrame:
+    """Raw collector points from Parquet, with the explicit raw schema."""
+    return spread_scan(spark.read.schema(RAW_POINT_SCHEMA).parquet(path))
 
 
 # Helper columns computed once per row by ``validate_points`` and read by
@@ -132,16 +131,29 @@ def valid_points(raw: DataFrame) -> DataFrame:
     return normalize_points(validate_points(raw))
 
 
-def load_points(spark: SparkSession, path: str, metrics=None) -> DataFrame:
-    """Valid points of a raw Parquet table, optionally only some metrics.
+def load_points(
+    spark: SparkSession, path: str, metrics=None, start=None, end=None, now: dt.datetime | None = None
+) -> DataFrame:
+    """Valid points of a raw Parquet table, optionally only some metrics and
+    those with ``start <= ts <= end`` (see ``time_range``).
 
     The metric restriction is applied to the normalized name right after
     validation, before any shuffle.  A raw metric whose trimmed text is a
     wanted name contains that name, so a ``contains`` test on the raw column
     (which Parquet evaluates in the reader, skipping row groups by their
-    dictionaries) runs first and the exact test after validation.
+    dictionaries) runs first and the exact test after validation.  The time
+    range is likewise tested on the raw epoch, then exactly.
     """
     raw = read_raw_points(spark, path)
+    if start is not None or end is not None:
+        now = now or dt.datetime.now(UTC)
+        start, end = (None if bound is None else resolve_bound(bound, now) for bound in (start, end))
+        first = 0 if start is None else bound_millis(start)
+        raw = raw.where(maybe_between(F.col("ts"), first, MAX_EPOCH_MILLIS if end is None else bound_millis(end)))
+    return time_range(_points_of(raw, metrics), start, end)
+
+
+def _points_of(raw: DataFrame, metrics) -> DataFrame:
     if metrics is None:
         return valid_points(raw)
     names = [metrics] if isinstance(metrics, str) else list(metrics)

@@ -36,8 +36,10 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
     of rows that repeat an id and its text, keep one."""
     groups = saved(near_duplicate_groups(docs))
     copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = saved(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
     kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    if repeated.isEmpty():
+        return kept
     once = kept.join(repeated, "doc_id", "left_anti").select(*docs.columns)
     again = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
     return once.unionByName(again)

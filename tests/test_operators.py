@@ -16,6 +16,7 @@ from tidemark.operators import sketches
 from tidemark.operators.features import forecast_errors, forecast_next_bucket
 from tidemark.operators.payloads import write_payloads
 from tidemark.operators.series import assemble, upsert
+from tidemark.plans import point_jobs
 from tidemark.plans.tables import points
 from tidemark.sources.points import valid_points
 
@@ -184,3 +185,18 @@ def test_neighbours_across_chunks_with_gaps(spark):
             prev = pts[i - 1] if i > 0 else (None, None)
             nxt = pts[i + 1] if i + 1 < len(pts) else (None, None)
             assert got[(key, ts)] == (*prev, *nxt)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_every_series_is_forecast_and_beats_persistence(spark, data_root, folder):
+    data_dir = str(data_root / folder)
+    out = point_jobs.learned_series_analysis(spark, data_dir).cache()
+    hours = points(spark, data_dir).select("metric", "series_key", F.date_trunc("hour", "ts").alias("ts")).distinct()
+    assert out.count() == hours.count()
+    assert hours.join(out, on=["metric", "series_key", "ts"], how="left_anti").isEmpty()
+    assert out.where(F.col("predicted").isNull() | F.isnan("predicted")).isEmpty()
+    errors = forecast_errors(out.where(F.col("split") == "test"), ["metric", "series_key"])
+    heavy = errors.where((F.col("n") >= 50) & (F.col("rmse_naive") > 0)).collect()
+    assert len(heavy) > 10
+    better = [r.rmse_model < r.rmse_naive for r in heavy]
+    assert sum(better) > 0.8 * len(better)

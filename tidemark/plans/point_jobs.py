@@ -18,7 +18,7 @@ from tidemark.operators.aggregate import aggregate_across
 from tidemark.operators.downsample import downsample as downsample_op
 from tidemark.operators.downsample import fill_buckets, first_last
 from tidemark.operators.features import feature_matrix as feature_matrix_op
-from tidemark.operators.features import forecast_next_bucket
+from tidemark.operators.features import forecast_series
 from tidemark.operators.filters import tag_filter as tag_filter_op
 from tidemark.operators.interpolate import linear_aggregate
 from tidemark.operators.payloads import series_json, write_json_lines, write_payloads
@@ -209,23 +209,11 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_series_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next-hour forecast of the heaviest user-CPU series (the one with
-    points in the most hours) from the hourly CPU, load and memory of every
-    host, by linear regression trained on the earlier 80% of hours; each
-    hour gives the actual, predicted and persistence values and whether it
-    was trained on or held out."""
-    pts = points(spark, data_dir, ["sys.cpu.user", "sys.mem.used", "sys.load.1m"])
-    pts = tag_filter_op(pts, {"host": "*"})
-    matrix = feature_matrix_op(pts, "1h", "avg", every_bucket=False)
-    hours = pts.where(F.col("metric") == "sys.cpu.user").groupBy("metric", "series_key").agg(
-        F.count_distinct(F.date_trunc("hour", "ts")).alias("n_hours")
-    )
-    heaviest = hours.orderBy(F.desc("n_hours"), "metric", "series_key").limit(1)
-    name = heaviest.select(F.concat_ws(" ", "metric", "series_key")).first()
-    name = name[0] if name else None
-    if name is None:
-        return spark.createDataFrame([], "ts timestamp, split string, actual double, predicted double, naive double")
-    return forecast_next_bucket(matrix, name, "1h")
+    """Next-hour forecasts of every series from each of its hours, by one
+    linear regression trained on the earlier 80% of hours; each hour gives the
+    actual, predicted and persistence values and whether it was trained on or
+    held out."""
+    return forecast_series(points(spark, data_dir), "1h")
 
 
 def build_write_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

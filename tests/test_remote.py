@@ -103,7 +103,18 @@ def test_remote_read_fetches_each_point_once(spark, data_root):
     pts = points(spark, data_dir)
     held = [(r.metric, r.tags, r.ms, r.value) for r in
             pts.select("metric", "tags", F.unix_millis("ts").alias("ms"), "value").collect()]
-    report = remote_jobs.remote_read(spark, data_dir, AnsweringStore(held))
+    fetched, report = remote_jobs.fetch_points(spark, data_dir, AnsweringStore(held))
     assert report.where(F.col("status") != 200).count() == 0
     distinct = pts.select("metric", "series_key", "ts").distinct().count()
     assert report.agg(F.sum("n_points")).first()[0] == distinct
+    assert fetched.count() == distinct
+
+
+def test_remote_read_returns_the_points(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    columns = ["metric", "tags", F.unix_millis("ts").alias("ms"), "value"]
+    held = [tuple(r) for r in points(spark, data_dir).select(*columns).collect()]
+    last = {(metric, json.dumps(tags, sort_keys=True), ms): value for metric, tags, ms, value in held}
+    got = remote_jobs.remote_read(spark, data_dir, AnsweringStore(held)).select(*columns).collect()
+    assert len(got) == len(last)
+    assert {(r.metric, json.dumps(r.tags, sort_keys=True), r.ms): r.value for r in got} == last

@@ -3,12 +3,14 @@
 The store's base URL comes from the session setting ``spark.tidemark.store.url``
 (default ``http://127.0.0.1:4242``).  Every job runs its requests in the
 executors, writes what came back (receipts or answers) to a table in the
-shared folder, and returns a report read from that table, so a lost task
+shared folder, and returns points or a report read from there, so a lost task
 re-runs without the driver holding any of it.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ DEFAULT_URL = "http://127.0.0.1:4242"
 BATCH_SIZE = 20
 READ_SLICE_SECONDS = 86_400
 
+log = logging.getLogger(__name__)
+
 
 def store_url(spark: SparkSession) -> str:
     return spark.conf.get("spark.tidemark.store.url", DEFAULT_URL).rstrip("/")
@@ -54,21 +58,42 @@ def load_csv_to_remote_store(spark: SparkSession, data_dir: str, transport=None)
     return write_summary(_send(spark, pts, transport))
 
 
-def remote_read(spark: SparkSession, data_dir: str, transport=None) -> DataFrame:
-    """Fetch every metric of the point table back from the store, one
-    request per metric and day that holds points, and report per request
-    its slice, status, attempts and the points it brought."""
+def fetch_points(spark: SparkSession, data_dir: str, transport=None) -> tuple[DataFrame, DataFrame]:
+    """Fetch every metric of the point table back from the store, one request
+    per metric and day that holds points.
+
+    Returns two tables kept in the shared folder: the points, and a report of
+    each request's slice, status, attempts and the points it brought.
+    """
     requests = remote.plan_reads(remote.day_slices(points(spark, data_dir)))
-    path = new_table_path(spark, "answers")
-    remote.fetch_answers(requests, f"{store_url(spark)}/api/query", transport).write.mode(
-        "errorifexists"
-    ).parquet(path)
-    answers = spark.read.parquet(path)
-    fetched = remote.trim_to_slices(decode_query_answers(answers), requests)
+    base = new_table_path(spark, "remote-read")
+
+    def kept(table: DataFrame, name: str) -> DataFrame:
+        table.write.mode("errorifexists").parquet(f"{base}/{name}")
+        return spark.read.parquet(f"{base}/{name}")
+
+    answers = kept(remote.fetch_answers(requests, f"{store_url(spark)}/api/query", transport), "answers")
+    fetched = kept(
+        remote.trim_to_slices(decode_query_answers(answers), requests).select(
+            "metric", "ts", "value", F.from_json("series_key", "map<string,string>").alias("tags"), "series_key", "answer_id"
+        ),
+        "points",
+    )
     counts = fetched.groupBy("answer_id").agg(F.count(F.lit(1)).alias("n_points"))
-    return (
+    report = kept(
         requests.join(answers.select("answer_id", "status", "attempts", "error"), on="answer_id")
         .join(counts, on="answer_id", how="left")
         .select("answer_id", "metric", "slice_start", "slice_end", "status", "attempts", "error",
-                F.coalesce("n_points", F.lit(0)).alias("n_points"))
+                F.coalesce("n_points", F.lit(0)).alias("n_points")),
+        "report",
     )
+    failed = report.where(~F.coalesce(F.col("status").between(200, 299), F.lit(False))).count()
+    if failed:
+        log.warning("%d requests brought no points; %s/report tells why", failed, base)
+    return fetched, report
+
+
+def remote_read(spark: SparkSession, data_dir: str, transport=None) -> DataFrame:
+    """The points that the store holds of every metric and day of the point
+    table, each with the ``answer_id`` of its request."""
+    return fetch_points(spark, data_dir, transport)[0]

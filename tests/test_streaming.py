@@ -3,12 +3,13 @@ the checkpoint, the results equal the batch computation over all input."""
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 
 from pyspark.sql import functions as F
 
 from oracle_compare import diff_frames, spark_frame
-from rows import raw_rows, sample_rows
+from rows import T0, raw_rows, sample_rows
 from tidemark.sources.points import POINT_COLUMNS, QUARANTINE_COLUMNS, quarantined_points, valid_points
 from tidemark.sources.points import validate_points
 from tidemark.streaming import downsample, ingest
@@ -77,3 +78,22 @@ def test_final_maxima_are_written_once(spark, scratch):
     joined = got.alias("g").join(batch.alias("b"), on=["metric", "series_key", "bucket"])
     assert joined.count() == got.count()
     assert joined.where(F.col("g.n_points") > F.col("b.n_points")).count() == 0
+
+
+def test_a_point_dated_ahead_leaves_other_buckets_alone(spark, scratch):
+    # Made up for the test: points on time, and one from a clock ten days ahead.
+    s, tags = int(T0.timestamp()), [("host", "a")]
+    on_time = [(i, "cpu", s + 10 * i, str(i), tags, T0 + dt.timedelta(seconds=10 * i + 1)) for i in range(240)]
+    finalized = []
+    for name, value in (("with", "7"), ("without", "not a number")):
+        base = f"{scratch}/stream-ahead-{name}"
+        landing = _land(spark, base, [*on_time, (999, "cpu", s + 864_000, value, tags, T0)])
+        downsample.start_final_maxima(spark, landing, f"{base}/out", f"{base}/ckpt", lateness="1 minute",
+                                      files_per_batch=1).awaitTermination()
+        finalized.append(sorted(downsample.final_maxima(spark, f"{base}/out").collect()))
+    assert finalized[0] == finalized[1]
+    assert sum(r.n_points for r in finalized[0]) > 200
+    base = f"{scratch}/stream-ahead-with"
+    downsample.start_points_ahead(spark, f"{base}/landing", f"{base}/ahead", f"{base}/ckpt-ahead",
+                                  lateness="1 minute").awaitTermination()
+    assert [r.request_id for r in spark.read.parquet(f"{base}/ahead").collect()] == [999]

@@ -12,12 +12,14 @@ table when the number of batches grows.
 ``start_final_maxima`` is the bounded-state variant: a watermark on the
 point time lets Spark finalize a bucket once points later than the
 allowance can no longer reach it, emit it once (append mode) and drop its
-state; points arriving after that are dropped.
+state; points arriving after that are dropped.  A point dated further ahead
+of its arrival than the allowance would move the watermark past all points on
+time, so it takes no part; ``start_points_ahead`` keeps such points in a table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -86,6 +88,33 @@ def compact_maxima(spark: SparkSession, out_path: str, compacted_path: str) -> D
     return spark.read.parquet(compacted_path)
 
 
+def dated_ahead(allowance: str) -> Column:
+    """Whether a point's time lies more than ``allowance`` after its arrival."""
+    return F.coalesce(F.col("ts") > F.col("received_at") + F.expr(f"INTERVAL '{allowance}'"), F.lit(False))
+
+
+def start_points_ahead(
+    spark: SparkSession,
+    landing: str,
+    out_path: str,
+    checkpoint: str,
+    lateness: str = "10 minutes",
+    files_per_batch: int | None = None,
+    available_now: bool = True,
+    interval: str = "10 seconds",
+) -> StreamingQuery:
+    """Stream the points that ``start_final_maxima`` leaves out, because they
+    are dated more than ``lateness`` after their arrival, into a table."""
+    trigger = {"availableNow": True} if available_now else {"processingTime": interval}
+    return (
+        _valid(spark, landing, files_per_batch).where(dated_ahead(lateness))
+        .writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger)
+        .start(out_path)
+    )
+
+
 def start_final_maxima(
     spark: SparkSession,
     landing: str,
@@ -98,8 +127,10 @@ def start_final_maxima(
     interval: str = "10 seconds",
 ) -> StreamingQuery:
     """Stream finalized one-minute maxima: each bucket is written once, when
-    the watermark (latest point time minus ``lateness``) passes its end."""
-    points = _valid(spark, landing, files_per_batch).withWatermark("ts", lateness)
+    the watermark (latest point time minus ``lateness``) passes its end.
+    Points dated more than ``lateness`` after their arrival are left to
+    ``start_points_ahead``."""
+    points = _valid(spark, landing, files_per_batch).where(~dated_ahead(lateness)).withWatermark("ts", lateness)
     agg = points.groupBy("metric", "series_key", F.window("ts", width).alias("w")).agg(
         F.max("value").alias("value"), F.count(F.lit(1)).alias("n_points")
     )

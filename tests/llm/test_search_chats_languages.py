@@ -9,6 +9,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tidemark.llm import language_id, search, tool_chats
@@ -88,6 +89,24 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert function == {"arguments": '{"limit":3,"query":"x"}', "name": "find"}
 
 
+def test_repeated_calls_and_results_keep_their_lines(spark):
+    """Made up for the test: identifiers used again, and no conversation."""
+    rows = [
+        (1, 1, "assistant", None, "a", "find", "{}"), (1, 2, "tool", "first", "a", None, None),
+        (1, 3, "assistant", None, "a", "find", "{}"), (1, 4, "tool", "second", "a", None, None),
+        (1, 4, "tool", "second", "a", None, None),
+        (None, 1, "assistant", None, "a", "find", "{}"), (None, 2, "tool", "third", "a", None, None),
+    ]
+    messages = spark.createDataFrame(
+        rows, "conv_id long, turn int, role string, text string, call_id string, tool string, arguments string"
+    ).withColumn("needs", F.lit(None).cast("array<string>"))
+    chat = tool_chats.format_tool_chats(messages, {"find": {}}).collect()
+    assert sorted((r.conv_id or 0, r.turn, r.part, r.status, json.loads(r.line).get("content")) for r in chat) == [
+        (0, 1, 1, "unlinked", None), (0, 2, 2, "unlinked", "third"), (1, 1, 1, "linked", None), (1, 1, 2, "linked", "first"),
+        (1, 3, 1, "repeated", None), (1, 4, 2, "repeated", "second"), (1, 4, 2, "repeated", "second"),
+    ]
+
+
 def test_near_duplicate_stage_keeps_one_row_of_each_group(spark):
     """Made up for the test: a copy, a repeated row, one id with two texts, and
     columns named like those the stage uses."""

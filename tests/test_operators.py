@@ -200,3 +200,8 @@ def test_every_series_is_forecast_and_beats_persistence(spark, data_root, folder
     assert len(heavy) > 10
     better = [r.rmse_model < r.rmse_naive for r in heavy]
     assert sum(better) > 0.8 * len(better)
+
+
+def test_percentiles_hold_no_timestamp_in_memory(spark, data_root):
+    out = point_jobs.aggregate_percentiles(spark, str(data_root / "sf0.001"))
+    assert "percentile(" not in out._jdf.queryExecution().optimizedPlan().toString()

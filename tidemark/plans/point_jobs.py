@@ -44,12 +44,7 @@ def aggregate_across_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def aggregate_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latency percentiles across all series at each timestamp."""
     pts = points(spark, data_dir, "app.http.latency_ms")
-    out = pts.groupBy("ts").agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.percentile("value", F.lit(p)).alias(name) for name, p in
-          (("median", 0.5), ("p75", 0.75), ("p90", 0.9), ("p95", 0.95), ("p99", 0.99))],
-    )
-    return out
+    return sketches.percentiles(pts, ["ts"], {"median": 0.5, "p75": 0.75, "p90": 0.9, "p95": 0.95, "p99": 0.99})
 
 
 def group_by_tags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,8 @@ def _placed(leaves: DataFrame, height: int) -> DataFrame:
     tasks, one row per tree and task, give each its start.
     """
     order = ["tree", "key", "digest"]
-    rows = saved(leaves.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("at", F.monotonically_increasing_id()))
+    # Saved first: finding the ranges reads the leaves once more.
+    rows = saved(saved(leaves).repartitionByRange(*order).sortWithinPartitions(*order).withColumn("at", F.monotonically_increasing_id()))
     rows = rows.withColumn("task", F.shiftright("at", 33))
     tree = Window.partitionBy("tree")
     earlier = tree.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)

@@ -28,6 +28,13 @@ def new_table_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def kept(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, for
+    results that several later steps read."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def spread_scan(df: DataFrame) -> DataFrame:
     """Deal the rows of a scan to as many tasks as the session setting
     ``spark.tidemark.scan.partitions`` names; unset, the scan stays as it is.

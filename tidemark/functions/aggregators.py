@@ -39,12 +39,18 @@ _SIMPLE: dict[str, Callable[[Column], Column]] = {
     "p99": _percentile(0.99),
 }
 
-AGGREGATORS = tuple(_SIMPLE) + ("first", "last")
+#: Leaves series apart: each is a group of its own.  Only points of one series that
+#: share a timestamp are combined, by their average.
+NONE = "none"
+
+AGGREGATORS = tuple(_SIMPLE) + ("first", "last", NONE)
 
 
 def aggregate_column(name: str, value: str = "value", ts: str = "ts") -> Column:
     """Aggregate expression for a registry name over ``value`` (and ``ts``)."""
     v = F.col(value)
+    if name == NONE:
+        name = "avg"
     if name in _SIMPLE:
         return _SIMPLE[name](v)
     if name in ("first", "last"):

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.aggregators import aggregate_column
+from tidemark.functions.aggregators import NONE, aggregate_column
 from tidemark.functions.tags import project_tags, series_key
 
 
@@ -27,12 +27,15 @@ def aggregate_across(
     """Combine all series of each (``by``, tag group) at each exact timestamp.
 
     With one aggregator name the result column is ``value``; with a list,
-    one column per name.  ``group_tags`` adds ``group_key``.  Repeats count
-    each time.  ``count_series`` adds ``n_series``, the distinct series that
+    one column per name.  ``group_tags`` adds ``group_key``.  The aggregator
+    'none' keeps every series apart, whatever the group, under its own series
+    key; it can't be mixed with others.  Repeats count each time.  ``count_series`` adds ``n_series``, the distinct series that
     contribute.
     """
     names = [aggregators] if isinstance(aggregators, str) else list(aggregators)
-    df = with_group_key(points, group_tags)
+    if NONE in names and len(names) > 1:
+        raise ValueError("'none' keeps series apart and can't be computed together with other aggregators")
+    df = points.withColumn("group_key", F.col("series_key")) if NONE in names else with_group_key(points, group_tags)
     aggs = [aggregate_column(n, ts=ts).alias("value" if isinstance(aggregators, str) else n) for n in names]
     if count_series:
         aggs.append(F.count_distinct("series_key").alias("n_series"))

@@ -18,6 +18,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "assemble_series": point_jobs.assemble_series,
     "resolve_duplicate_points": point_jobs.resolve_duplicate_points,
     "linear_alignment": point_jobs.linear_alignment,
+    "traffic_report": point_jobs.traffic_report,
     "metric_statistics": point_jobs.metric_statistics,
     "series_catalog": point_jobs.series_catalog,
     "suggest_metrics": point_jobs.suggest_metrics,

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.context import new_table_path
+from tidemark.context import kept, new_table_path
 from tidemark.functions import epochs
 from tidemark.functions.tags import project_tags
 from tidemark.functions.tags import series_key as key_of
@@ -95,6 +95,24 @@ def linear_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear_aggregate(pts, ["dc"])
 
 
+def traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inbound bytes per second over a week: each series by itself, and sum,
+    average and peak of every data center, with each series interpolated
+    between its own times.  The peak needs every contribution, so sum and
+    average are taken from these too."""
+    start, end = at(2024, 3, 4), at(2024, 3, 11)
+    pts = tag_filter_op(points(spark, data_dir, "sys.net.bytes_in", start, end), {"dc": "*"})
+    rates = kept(rate_op(pts).withColumnRenamed("rate", "value"))
+    single = aggregate_across(rates, "none", count_series=True).withColumn("aggregator", F.lit("none"))
+    grouped = rates.withColumn("group_key", key_of(project_tags(F.col("tags"), ["dc"])))
+    names = ["sum", "avg", "max"]
+    together = linear_aggregate(grouped, ["group_key"], names).unpivot(
+        ["group_key", "ts", "n_series"], names, "aggregator", "value"
+    )
+    columns = ["aggregator", "group_key", "ts", "value", "n_series"]
+    return single.select(*columns).unionByName(together.select(*columns))
+
+
 def metric_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per metric: points, series, time span and value range."""
     return catalog.metric_statistics(points(spark, data_dir))

@@ -90,15 +90,31 @@ def canonical_rows(frame: Rows) -> Counter:
     return Counter(tuple(_canon(x) for x in row) for row in frame.rows)
 
 
+def _nearly_equal(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_nearly_equal, a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        # Both are already rounded, which may put neighbours one step apart.
+        return math.isclose(a, b, rel_tol=1.01e-8)
+    return a == b
+
+
+def _by_keys(row):
+    """Sorts rows by what is no number with a fraction, then by these."""
+    return repr([x for x in row if not isinstance(x, float)]), repr([x for x in row if isinstance(x, float)])
+
+
 def diff_frames(got: Rows, want: Rows) -> str:
     """Empty when both hold the same columns and the same multiset of rows,
-    else a short description of the difference."""
+    else a short description of the difference.  Doubles that lie on both
+    sides of a rounding border count as equal."""
     if got.columns != want.columns:
         return f"columns differ: {got.columns} vs {want.columns}"
     a, b = canonical_rows(got), canonical_rows(want)
-    if a == b:
-        return ""
     extra, missing = a - b, b - a
+    left, right = (sorted(rows.elements(), key=_by_keys) for rows in (extra, missing))
+    if len(left) == len(right) and all(map(_nearly_equal, left, right)):
+        return ""
     return (
         f"{sum(extra.values())} rows only in the result, e.g. {sorted(extra, key=repr)[:2]}; "
         f"{sum(missing.values())} rows only in the reference, e.g. {sorted(missing, key=repr)[:2]}"

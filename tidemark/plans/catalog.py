@@ -59,6 +59,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "write_scan_roundtrip": store_jobs.write_scan_roundtrip,
     "metric_scan": store_jobs.metric_scan,
     "upsert_points": store_jobs.upsert_points,
+    "store_compaction": store_jobs.store_compaction,
+    "rollup_store": store_jobs.rollup_store,
     "events_to_points": input_jobs.events_to_points,
     "daily_peak_sum": input_jobs.daily_peak_sum,
     "ingest_series_uploads": input_jobs.ingest_series_uploads,

@@ -8,18 +8,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tidemark.context import new_table_path
-from tidemark.functions.epochs import utc_date
-from tidemark.operators.series import upsert
-from tidemark.sources import store
+from tidemark.context import kept, new_table_path
+from tidemark.sources import rollups, store
 from tidemark.plans.tables import raw_points
 from tidemark.sources.points import (
     POINT_COLUMNS,
     QUARANTINE_COLUMNS,
     normalize_points,
     quarantined_points,
+    valid_points,
     validate_points,
 )
 
@@ -70,43 +68,52 @@ def metric_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("metric", "series_key", "tags", "ts", "value")
 
 
-UPSERT_COLUMNS = ["metric", "series_key", "ts", "value", "tags", "request_id", "received_at"]
-UPSERT_SCHEMA = T.StructType([
-    T.StructField("series_key", T.StringType()),
-    T.StructField("ts", T.TimestampType()),
-    T.StructField("value", T.DoubleType()),
-    T.StructField("tags", T.MapType(T.StringType(), T.StringType())),
-    T.StructField("request_id", T.LongType()),
-    T.StructField("received_at", T.TimestampType()),
-    T.StructField("metric", T.StringType()),
-    T.StructField("day", T.DateType()),
-])
-
-
-def merge_into(spark: SparkSession, store_path: str | None, updates: DataFrame, out_path: str) -> DataFrame:
-    """Merge ``updates`` into the keyed store at ``store_path`` (None for an
-    empty store), writing the merged store to ``out_path``.
-
-    The newest received point per (metric, series_key, ts) wins, ties to the
-    larger request_id, then the larger value, so the merge is idempotent and
-    independent of how the input is split.  The merged store is written as a
-    new version; the old one stays readable until the caller drops it.
-    """
-    incoming = updates.select(*UPSERT_COLUMNS)
-    if store_path is not None:
-        incoming = spark.read.schema(UPSERT_SCHEMA).parquet(store_path).select(*UPSERT_COLUMNS).unionByName(incoming)
-    merged = upsert(incoming).select(*UPSERT_COLUMNS)
-    merged.withColumn("day", utc_date(F.col("ts"))).write.mode("errorifexists").partitionBy(
-        "metric", "day"
-    ).parquet(out_path)
-    return spark.read.schema(UPSERT_SCHEMA).parquet(out_path).select(*UPSERT_COLUMNS)
+def arrivals(spark: SparkSession, data_dir: str, loads: int) -> list[DataFrame]:
+    """The valid points as ``loads`` loads of about equal size, in the order in
+    which they were received."""
+    raw = raw_points(spark, data_dir)
+    share = [i / loads for i in range(1, loads)]
+    cuts = raw.select(F.unix_micros("received_at").alias("us")).approxQuantile("us", share, 0.01) if share else []
+    borders = [None, *(F.timestamp_micros(F.lit(int(c))) for c in cuts), None]
+    parts = []
+    for first, end in zip(borders, borders[1:]):
+        part = raw if first is None else raw.where(F.col("received_at") >= first)
+        parts.append(valid_points(part if end is None else part.where(F.col("received_at") < end)))
+    return parts
 
 
 def upsert_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid points merged into a fresh keyed store (one value per series
-    and time, latest received wins), then merged once more to show that a
-    rerun changes nothing."""
-    base = new_table_path(spark, "upsert")
-    valid = normalize_points(validate_points(raw_points(spark, data_dir)))
-    merge_into(spark, None, valid, f"{base}/v1")
-    return merge_into(spark, f"{base}/v1", valid, f"{base}/v2")
+    """Points merged load by load into a store that keeps one value per series
+    and time, the latest received winning."""
+    path = new_table_path(spark, "upsert")
+    for load in arrivals(spark, data_dir, 2):
+        store.merge_points(spark, path, load)
+    return store.read_store(spark, path).select("metric", "series_key", "ts", "value", "tags", "request_id", "received_at")
+
+
+def store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a store in several loads, merge the small files these leave in each
+    partition, and describe every partition with its files before and after."""
+    path = new_table_path(spark, "store")
+    for load in arrivals(spark, data_dir, 3):
+        store.write_points(load, path)
+    before = kept(store.partition_files(spark, path).withColumnRenamed("files", "files_before"))
+    store.compact(spark, path)
+    after = store.partition_files(spark, path).withColumnRenamed("files", "files_after")
+    content = store.read_store(spark, path).groupBy("metric", "day").agg(
+        F.count("*").alias("n_points"), F.count_distinct("series_key").alias("n_series"),
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+        F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+    )
+    files = before.drop("bytes").join(after.drop("bytes"), ["metric", "day"])
+    return content.join(files, ["metric", "day"])
+
+
+def rollup_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly and daily rollups of every series, kept up to date over two loads."""
+    path = new_table_path(spark, "rollups")
+    for load in arrivals(spark, data_dir, 2):
+        rollups.add_points(spark, path, load)
+    return rollups.read_rollups(spark, path).select(
+        "metric", "series_key", "unit", "bucket", "n_points", "sum_value", "min_value", "max_value"
+    )

@@ -44,7 +44,7 @@ def spark_frame(df) -> Rows:
     return Rows(df.columns, df.collect())
 
 
-def _canon(v):
+def _canon(v, digits=9):
     if v is None:
         return None
     if isinstance(v, float) or isinstance(v, np.floating):
@@ -53,7 +53,7 @@ def _canon(v):
             return "NaN"
         if math.isinf(f):
             return "inf" if f > 0 else "-inf"
-        return float(f"{f:.9g}") + 0.0
+        return float(f"{f:.{digits}g}") + 0.0
     if isinstance(v, (bool, np.bool_)):
         return bool(v)
     if isinstance(v, (int, np.integer)):
@@ -69,13 +69,13 @@ def _canon(v):
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
     if hasattr(v, "asDict"):
-        return tuple(_canon(x) for x in v)
+        return tuple(_canon(x, digits) for x in v)
     if isinstance(v, dict):
         if set(v) == {"key", "value"} and isinstance(v["key"], (list, np.ndarray)):
             v = dict(zip(v["key"], v["value"]))
-        return tuple(sorted((str(k), _canon(x)) for k, x in v.items()))
+        return tuple(sorted((str(k), _canon(x, digits)) for k, x in v.items()))
     if isinstance(v, (list, tuple, np.ndarray)):
-        return tuple(_canon(x) for x in v)
+        return tuple(_canon(x, digits) for x in v)
     if v is pd.NaT:
         return None
     try:
@@ -94,11 +94,21 @@ def _nearly_equal(a, b) -> bool:
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(map(_nearly_equal, a, b))
     if isinstance(a, float) and isinstance(b, float):
-        # Both are already rounded, which may put neighbours one step apart.
-        return math.isclose(a, b, rel_tol=1.01e-8)
+        return math.isclose(a, b, rel_tol=1e-9)
     return a == b
 
 
+def _left_over(frame: Rows, excess: Counter) -> list:
+    """The rows behind ``excess``, with all digits."""
+    excess, found = Counter(excess), []
+    for row in frame.rows:
+        rounded = tuple(_canon(x) for x in row)
+        if excess[rounded] > 0:
+            excess[rounded] -= 1
+            found.append(tuple(_canon(x, 17) for x in row))
+    return sorted(found, key=_by_keys)
+
+
 def _by_keys(row):
     """Sorts rows by what is no number with a fraction, then by these."""
     return repr([x for x in row if not isinstance(x, float)]), repr([x for x in row if isinstance(x, float)])
@@ -112,7 +122,7 @@ def diff_frames(got: Rows, want: Rows) -> str:
         return f"columns differ: {got.columns} vs {want.columns}"
     a, b = canonical_rows(got), canonical_rows(want)
     extra, missing = a - b, b - a
-    left, right = (sorted(rows.elements(), key=_by_keys) for rows in (extra, missing))
+    left, right = (_left_over(*x) for x in ((got, extra), (want, missing)))
     if len(left) == len(right) and all(map(_nearly_equal, left, right)):
         return ""
     return (

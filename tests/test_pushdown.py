@@ -35,3 +35,13 @@ def test_range_ends_in_seconds_and_milliseconds(spark, scratch):
     assert ids(T0, None) == [1, 2, 3, 5, 6, 7]
     assert ids(None, end) == [0, 1, 2, 4, 5, 6]
     assert ids("1m-ago", "now", end) == [1, 2, 5, 6]
+
+
+def scans(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("FileScan parquet")
+
+
+def test_sub_queries_share_one_scan(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    for job in (query_jobs.several_subqueries, query_jobs.query_summary, query_jobs.series_query_merged):
+        assert scans(job(spark, folder)) == 1

@@ -11,8 +11,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.aggregate import aggregate_across
-from tidemark.operators.filters import select_metric, tag_filter, time_range
+from tidemark.functions.aggregators import NONE, aggregate_column
+from tidemark.functions.tags import project_tags, series_key, tag_predicate
+from tidemark.operators.filters import time_range
 from tidemark.operators.series import rate as series_rate
 
 
@@ -33,35 +34,56 @@ class SubQuery:
         return list(self.tags) if self.group_by is None else list(self.group_by)
 
 
-def matching_points(points: DataFrame, q: SubQuery, start, end, now: dt.datetime | None = None) -> DataFrame:
-    """Points of the sub-query's metric, in range, matching its tag filter."""
-    return tag_filter(time_range(select_metric(points, q.metric), start, end, now), q.tags)
+def tagged_points(points: DataFrame, queries: Sequence[SubQuery], start, end, now=None) -> DataFrame:
+    """Points in range, once for every sub-query they match, with its
+    ``query_index`` and the ``group_key`` they have there.  Reads ``points`` once."""
+    wanted = []
+    for i, q in enumerate(queries):
+        key = F.col("series_key") if q.aggregator == NONE else series_key(project_tags(F.col("tags"), q.group_keys()))
+        matches = (F.col("metric") == q.metric) & tag_predicate(F.col("tags"), q.tags)
+        wanted.append(F.when(matches, F.struct(F.lit(i).alias("query_index"), key.alias("group_key"))))
+    found = F.explode(F.array_compact(F.array(*wanted))).alias("_q")
+    return time_range(points, start, end, now).select("*", found).select(*points.columns, "_q.*")
+
+
+def _with_rates(tagged: DataFrame, queries: Sequence[SubQuery]) -> DataFrame:
+    """Rates in place of values for the sub-queries that ask for them, taken
+    per series inside the range, before aggregation."""
+    columns = ["query_index", "metric", "group_key", "series_key", "ts", "value"]
+    rated = [i for i, q in enumerate(queries) if q.rate]
+    if not rated:
+        return tagged.select(*columns)
+    keys = ["query_index", "group_key", "metric", "series_key"]
+    rates = series_rate(tagged.where(F.col("query_index").isin(rated)), keys).withColumnRenamed("rate", "value").select(*columns)
+    if len(rated) == len(queries):
+        return rates
+    return tagged.where(~F.col("query_index").isin(rated)).select(*columns).unionByName(rates)
 
 
-def run_subquery(points: DataFrame, q: SubQuery, start, end, now: dt.datetime | None = None) -> DataFrame:
-    """Long result ``(metric, group_key, ts, value)`` of one sub-query.
+def run_subqueries(points: DataFrame, queries: Sequence[SubQuery], start, end, now=None) -> DataFrame:
+    """All sub-queries over one range: ``(query_index, metric, group_key, ts,
+    value)``; a series matched by two sub-queries appears under both.
 
-    Rates are taken per series inside the range, before aggregation.
+    One aggregation serves all of them.  Each aggregator only sees the values
+    of the sub-queries that use it.
     """
-    matched = matching_points(points, q, start, end, now)
-    if q.rate:
-        matched = series_rate(matched).withColumnRenamed("rate", "value")
-    return aggregate_across(matched, q.aggregator, group_tags=q.group_keys()).select(
-        "metric", "group_key", "ts", "value"
+    rows = _with_rates(tagged_points(points, queries, start, end, now), queries)
+    users: dict[str, list[int]] = {}
+    for i, q in enumerate(queries):
+        users.setdefault(q.aggregator, []).append(i)
+    index = F.col("query_index")
+    inputs = {name: F.when(index.isin(own), F.col("value")) for name, own in users.items()}
+    rows = rows.select("*", *(column.alias(f"_in_{name}") for name, column in inputs.items()))
+    found = rows.groupBy("query_index", "metric", "group_key", "ts").agg(
+        *(aggregate_column(name, f"_in_{name}").cast("double").alias(f"_{name}") for name in users)
     )
+    value = F.coalesce(*(F.when(index.isin(own), F.col(f"_{name}")) for name, own in users.items()))
+    return found.select("query_index", "metric", "group_key", "ts", value.alias("value"))
 
 
-def run_subqueries(points: DataFrame, queries: Sequence[SubQuery], start, end, now=None) -> DataFrame:
-    """All sub-queries over one range, concatenated with ``query_index``;
-    a series matched by two sub-queries appears under both."""
-    parts = [
-        run_subquery(points, q, start, end, now).withColumn("query_index", F.lit(i).cast("int"))
-        for i, q in enumerate(queries)
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("query_index", "metric", "group_key", "ts", "value")
+def run_subquery(points: DataFrame, q: SubQuery, start, end, now: dt.datetime | None = None) -> DataFrame:
+    """Long result ``(metric, group_key, ts, value)`` of one sub-query."""
+    return run_subqueries(points, [q], start, end, now).drop("query_index")
 
 
 def as_lists(long: DataFrame, keys: Sequence[str] = ("metric", "group_key")) -> DataFrame:
@@ -91,40 +113,23 @@ def epoch_output(lists: DataFrame) -> DataFrame:
 
 
 def query_summary(points: DataFrame, queries: Sequence[SubQuery], start, end, now=None) -> DataFrame:
-    """Per sub-query: matching points and series in, rows and groups out.
+    """Per sub-query: matching points and series in, rows and groups out;
+    zeros for one that matches nothing.
 
-    Inputs and outputs of all sub-queries are stacked and counted in one
-    global aggregation; sub-queries that match nothing report zeros.
+    Without rates, input and output are counted in one pass over the points;
+    a rate has to be taken first to tell which points give one.
     """
-    parts = []
-    for i, q in enumerate(queries):
-        matched = matching_points(points, q, start, end, now).select(
-            F.lit(i).alias("qi"), F.lit(True).alias("is_in"),
-            F.concat_ws("\u0000", "metric", "series_key").alias("k"),
-        )
-        produced = run_subquery(points, q, start, end, now).select(
-            F.lit(i).alias("qi"), F.lit(False).alias("is_in"), F.col("group_key").alias("k")
-        )
-        parts += [matched, produced]
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    is_in = F.col("is_in")
-    counts = [
-        F.count(F.when(is_in & (F.col("qi") == i), 1)).alias(f"pi{i}") for i in range(len(queries))
-    ] + [
-        F.count_distinct(F.when(is_in & (F.col("qi") == i), F.col("k"))).alias(f"si{i}") for i in range(len(queries))
-    ] + [
-        F.count(F.when(~is_in & (F.col("qi") == i), 1)).alias(f"po{i}") for i in range(len(queries))
-    ] + [
-        F.count_distinct(F.when(~is_in & (F.col("qi") == i), F.col("k"))).alias(f"go{i}") for i in range(len(queries))
-    ]
-    per_query = F.explode(F.array(*[
-        F.struct(
-            F.lit(i).cast("int").alias("query_index"), F.lit(q.metric).alias("metric"),
-            F.col(f"pi{i}").alias("points_in"), F.col(f"si{i}").alias("series_in"),
-            F.col(f"po{i}").alias("points_out"), F.col(f"go{i}").alias("groups_out"),
-        )
-        for i, q in enumerate(queries)
-    ]))
-    return stacked.agg(*counts).select(per_query.alias("r")).select("r.*")
+    tagged = tagged_points(points, queries, start, end, now)
+    series, cell = F.struct("metric", "series_key"), F.struct("group_key", "ts")
+    into = [F.count("*").alias("points_in"), F.count_distinct(series).alias("series_in")]
+    out = [F.count_distinct(cell).alias("points_out"), F.count_distinct("group_key").alias("groups_out")]
+    if any(q.rate for q in queries):
+        produced = _with_rates(tagged, queries).groupBy("query_index").agg(*out)
+        counts = tagged.groupBy("query_index").agg(*into).join(produced, "query_index", "left")
+    else:
+        counts = tagged.groupBy("query_index").agg(*into, *out)
+    listed = points.sparkSession.createDataFrame([(i, q.metric) for i, q in enumerate(queries)], "query_index int, metric string")
+    numbers = ("points_in", "series_in", "points_out", "groups_out")
+    return listed.join(counts, "query_index", "left").select(
+        "query_index", "metric", *(F.coalesce(c, F.lit(0)).alias(c) for c in numbers)
+    )

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidemark.functions.epochs import utc_date
 from tidemark.functions.timerange import interval_millis
 
-CALENDAR_UNITS = ("month", "quarter", "year")
+#: Calendar units and their months.
+CALENDAR_UNITS = {"month": 1, "quarter": 3, "year": 12}
 
 
 def bucket_start(ts: Column, interval: str) -> Column:
@@ -37,3 +39,14 @@ def calendar_bucket(ts: Column, unit: str) -> Column:
     else:
         raise ValueError(f"unknown calendar unit: {unit!r}")
     return F.make_timestamp(year, month, F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+
+
+def buckets_between(first: Column, last: Column, interval: str) -> Column:
+    """Starts of all buckets from the one holding ``first`` to the one holding
+    ``last``, as a list; calendar units are in UTC."""
+    first, last = bucket_start(first, interval), bucket_start(last, interval)
+    if interval not in CALENDAR_UNITS:
+        steps = F.sequence(F.unix_millis(first), F.unix_millis(last), F.lit(interval_millis(interval)))
+        return F.transform(steps, F.timestamp_millis)
+    months = F.expr(f"INTERVAL '{CALENDAR_UNITS[interval]}' MONTH")
+    return F.transform(F.sequence(utc_date(first), utc_date(last), months), lambda d: F.timestamp_seconds(F.unix_date(d).cast("long") * 86_400))

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.context import kept
 from tidemark.functions.aggregators import aggregate_column
-from tidemark.functions.buckets import bucket_start
-from tidemark.functions.timerange import interval_millis, resolve_bound
+from tidemark.functions.buckets import CALENDAR_UNITS, bucket_start, buckets_between
+from tidemark.functions.timerange import resolve_bound
 
 SERIES = ("metric", "series_key")
 
@@ -73,22 +74,16 @@ def fill_buckets(
     """Give every series of ``downsampled`` every bucket from the bucket of
     ``start`` to the bucket of ``end``.
 
-    Missing buckets get the policy's value (a zero fill is a real fill) and
-    ``filled = true``.  The grid is generated per series with ``sequence``;
-    it is merged with the data by a union and one aggregation, not a join.
+    ``interval`` may be a calendar unit.  Missing buckets get the policy's value
+    (a zero fill is a real fill) and ``filled = true``.  The downsampled rows are kept
+    once; the grid is generated per series with ``sequence`` and merged with them by a
+    union and one aggregation, not a join.
     """
-    width = interval_millis(interval)
-    lo = int(resolve_bound(start, now).timestamp() * 1000)
-    hi = int(resolve_bound(end, now).timestamp() * 1000)
-    lo -= lo % width
-    hi -= hi % width
+    downsampled = kept(downsampled)
+    lo, hi = (F.lit(resolve_bound(bound, now)) for bound in (start, end))
     grid = (
         downsampled.select(*keys).distinct()
-        .withColumn(
-            "bucket",
-            F.explode(F.sequence(F.lit(lo), F.lit(hi), F.lit(width))),
-        )
-        .withColumn("bucket", F.timestamp_millis(F.col("bucket")))
+        .withColumn("bucket", F.explode(buckets_between(lo, hi, interval)))
         .withColumn("value", F.lit(None).cast("double"))
         .withColumn("real", F.lit(False))
     )
@@ -103,3 +98,35 @@ def fill_buckets(
         F.when(F.col("real"), F.col("v.value")).otherwise(fill_value(policy)).alias("value"),
         (~F.col("real")).alias("filled"),
     )
+
+
+def calendar_report(
+    points: DataFrame,
+    keys: Sequence[str] = SERIES,
+    span: Sequence[str] = ("metric",),
+    units: Sequence[str] = tuple(CALENDAR_UNITS),
+) -> DataFrame:
+    """Average and number of points of every series in every calendar period.
+
+    Each series gets all periods from the first to the last in which any series
+    of its ``span`` has a point; without points of its own, ``value`` is NULL and
+    ``n_points`` 0.  Points are read once, into sums per month that all units add up.
+    """
+    months = kept(
+        points.groupBy(*keys, bucket_start(F.col("ts"), "month").alias("month"))
+        .agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("n"))
+    )
+    spans = months.groupBy(*span).agg(F.min("month").alias("first"), F.max("month").alias("last"))
+    series = months.select(*keys).distinct().join(spans, list(span))
+
+    def periods(first: Column, last: Column) -> Column:
+        lists = [
+            F.transform(buckets_between(first, last, unit), lambda b, unit=unit: F.struct(F.lit(unit).alias("unit"), b.alias("bucket")))
+            for unit in units
+        ]
+        return F.explode(F.flatten(F.array(*lists))).alias("_p")
+
+    every = series.select(*keys, periods(F.col("first"), F.col("last")), F.lit(None).cast("double").alias("total"), F.lit(0).alias("n"))
+    found = months.select(*keys, periods(F.col("month"), F.col("month")), "total", "n")
+    merged = every.unionByName(found).groupBy(*keys, "_p").agg(F.sum("total").alias("total"), F.sum("n").alias("n_points"))
+    return merged.select(*keys, "_p.unit", "_p.bucket", (F.col("total") / F.col("n_points")).alias("value"), "n_points")

@@ -8,11 +8,18 @@ Operands are named by the caller.  Each operand is a DataFrame of
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.downsample import fill_value
+from tidemark.context import kept
+from tidemark.functions.buckets import buckets_between
+from tidemark.functions.tags import tag_predicate
+from tidemark.functions.timerange import resolve_bound
+from tidemark.operators.aggregate import with_group_key
+from tidemark.operators.downsample import downsample, fill_value
+from tidemark.operators.filters import time_range
 
 Formula = Callable[[Mapping[str, Column]], Column]
 
@@ -50,6 +57,49 @@ def align_stacked(stacked: DataFrame, names: Sequence[str], keys: Sequence[str]
     return stacked.groupBy(*keys, ts).agg(*cols).select(*keys, ts, *[F.col(f"{n}.v").alias(n) for n in names])
 
 
+@dataclass(frozen=True)
+class Operand:
+    """One metric of a formula, with a tag filter of its own."""
+
+    metric: str
+    tags: Mapping[str, object] = field(default_factory=dict)
+
+
+def bucketed_operands(
+    points: DataFrame,
+    operands: Mapping[str, Operand],
+    interval: str,
+    downsampler: str = "avg",
+    group_tags: Sequence[str] = (),
+    start=None,
+    end=None,
+    policy="zero",
+) -> DataFrame:
+    """Operands side by side per group and bucket, every bucket present.
+
+    Each series is downsampled, then an operand's series are added up per group.
+    Filters don't group; ``group_tags`` do.  All groups get every bucket from the one
+    of ``start`` to the one of ``end`` (by default, the first and last with a point),
+    with the fill policy where an operand has no point.  The points are read once for
+    all operands; the grid is built from the small table of their sums.
+    """
+    names = [
+        F.when((F.col("metric") == o.metric) & tag_predicate(F.col("tags"), o.tags), F.lit(name)) for name, o in operands.items()
+    ]
+    rows = time_range(points, start, end).select("*", F.explode(F.array_compact(F.array(*names))).alias("_operand"))
+    down = downsample(rows, interval, downsampler, keys=("_operand", "metric", "series_key"))
+    sums = kept(with_group_key(down, group_tags).groupBy("_operand", "group_key", F.col("bucket").alias("ts")).agg(F.sum("value").alias("_v")))
+    seen = sums.agg(F.min("ts").alias("first"), F.max("ts").alias("last")).first()
+    first = F.lit(seen.first if start is None else resolve_bound(start)).cast("timestamp")
+    last = F.lit(seen.last if end is None else resolve_bound(end)).cast("timestamp")
+    grid = sums.select("group_key").distinct().select(
+        "group_key", F.explode(buckets_between(first, last, interval)).alias("ts"),
+        F.lit(None).cast("string").alias("_operand"), F.lit(None).cast("double").alias("_v"),
+    )
+    aligned = align_stacked(sums.unionByName(grid), list(operands))
+    return aligned.select("group_key", "ts", *(F.coalesce(F.col(name), fill_value(policy)).alias(name) for name in operands))
+
+
 def product(left: DataFrame, right: DataFrame, fanout: int) -> DataFrame:
     """Every pair of a row of ``left`` with a row of ``right``, as an
     equi-join: ``right`` rows are hashed to ``fanout`` slots and every
@@ -71,8 +121,9 @@ def fill_operands(
 ) -> DataFrame:
     """Complete aligned operands to the full grid of every group and every
     timestamp present anywhere, with the fill policy where an operand has
-    no value; ``<operand>_filled`` marks substituted cells."""
-    spark = aligned.sparkSession
+    no value; ``<operand>_filled`` marks substituted cells.  The aligned
+    operands are kept once, as groups, times and values are all read from them."""
+    spark, aligned = aligned.sparkSession, kept(aligned)
     if fanout is None:
         fanout = int(spark.conf.get("spark.sql.shuffle.partitions"))
     groups = aligned.select(*keys).distinct()

@@ -39,6 +39,19 @@ def rate(points: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     )
 
 
+def growth(points: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """What every point of a counter adds to the one before it: ``grown``.
+
+    A lower value than before means that the counter ``restarted`` from 0, so all of
+    it is growth.  The first point of a series gives no row.  Timestamps must be
+    unique per series; see ``upsert`` and ``resolve_duplicates``.
+    """
+    paired = with_neighbours(points, keys, want_next=False).where(F.col("prev_ts").isNotNull())
+    restarted = F.col("value") < F.col("prev_value")
+    grown = F.when(restarted, F.col("value")).otherwise(F.col("value") - F.col("prev_value"))
+    return paired.select(*keys, "tags", "ts", grown.alias("grown"), restarted.alias("restarted"))
+
+
 def upsert(points: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """One row per (series, ts): the latest received point wins; ties go to
     the larger request_id, then the larger value.

@@ -19,6 +19,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "resolve_duplicate_points": point_jobs.resolve_duplicate_points,
     "linear_alignment": point_jobs.linear_alignment,
     "traffic_report": point_jobs.traffic_report,
+    "host_load_profiles": point_jobs.host_load_profiles,
+    "reporting_gaps": point_jobs.reporting_gaps,
+    "daily_traffic_volume": point_jobs.daily_traffic_volume,
     "metric_statistics": point_jobs.metric_statistics,
     "series_catalog": point_jobs.series_catalog,
     "suggest_metrics": point_jobs.suggest_metrics,
@@ -47,6 +50,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "series_metadata": expression_jobs.series_metadata,
     "sum_of_metrics": expression_jobs.sum_of_metrics,
     "daily_hit_ratio": expression_jobs.daily_hit_ratio,
+    "compare_site_power": expression_jobs.compare_site_power,
     "series_query": query_jobs.series_query,
     "values_only": query_jobs.values_only,
     "epoch_output": query_jobs.epoch_output,
@@ -69,6 +73,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "csv_column_types": input_jobs.csv_column_types,
     "period_label_to_timestamp": input_jobs.period_label_to_timestamp,
     "downsample_calendar": input_jobs.downsample_calendar,
+    "calendar_gap_fill": input_jobs.calendar_gap_fill,
     "decode_query_answers": input_jobs.decode_query_answers,
     "answer_stats_summary": input_jobs.answer_stats_summary,
     "merge_fetched_slices": input_jobs.merge_fetched_slices,

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from tidemark.operators.aggregate import aggregate_across
 from tidemark.operators.downsample import downsample
 from tidemark.operators.expressions import (
+    Operand,
     align,
     align_stacked,
+    bucketed_operands,
     collapse,
     evaluate,
     fill_operands,
     output_metadata,
-    product,
     safe_div,
 )
 from tidemark.operators.filters import tag_filter, time_range
@@ -136,29 +137,22 @@ def sum_of_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_hit_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily cache hit ratio per data center, zero-filled across the span."""
-    pts = points(spark, data_dir, ["app.cache.hits", "app.cache.misses"])
-    pts = tag_filter(pts, {"dc": "*"})
-    down = downsample(pts, "1d", "sum").withColumn("dc", F.col("tags")["dc"])
-    per_dc = down.groupBy("metric", "dc", "bucket").agg(F.sum("value").alias("value"))
-    # Bucket fill: every dc gets every day from the first to the last day
-    # with any point of either operand.
-    span = per_dc.agg(F.min("bucket").alias("lo"), F.max("bucket").alias("hi"))
-    days = span.select(
-        F.explode(F.sequence(F.unix_millis("lo"), F.unix_millis("hi"), F.lit(86_400_000))).alias("_ms")
-    ).select(F.timestamp_millis("_ms").alias("day"))
-    dcs = per_dc.select("dc").distinct()
-    fanout = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    grid = product(dcs, days, fanout)
-    aligned = align({
-        "hits": per_dc.where(F.col("metric") == "app.cache.hits").select("dc", F.col("bucket").alias("day"), "value"),
-        "misses": per_dc.where(F.col("metric") == "app.cache.misses").select("dc", F.col("bucket").alias("day"), "value"),
-    }, keys=("dc",), ts="day")
-    full = grid.join(aligned, on=["dc", "day"], how="left")
-    hits = F.coalesce(F.col("hits"), F.lit(0.0))
-    misses = F.coalesce(F.col("misses"), F.lit(0.0))
-    return full.select(
-        "dc", "day", hits.alias("hits"), misses.alias("misses"),
-        F.when(hits + misses == 0, F.lit(None).cast("double")).otherwise(hits / (hits + misses)).alias("ratio"),
+    """Daily cache hit ratio per data center, zero-filled from the first to the
+    last day with any hit or miss."""
+    operands = {"hits": Operand("app.cache.hits", {"dc": "*"}), "misses": Operand("app.cache.misses", {"dc": "*"})}
+    pts = points(spark, data_dir, [o.metric for o in operands.values()])
+    daily = bucketed_operands(pts, operands, "1d", "sum", group_tags=["dc"])
+    hits, total = F.col("hits"), F.col("hits") + F.col("misses")
+    return daily.select(
+        F.get_json_object("group_key", "$.dc").alias("dc"), F.col("ts").alias("day"), "hits", "misses", safe_div(hits, total).alias("ratio")
     )
 
+
+def compare_site_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Power drawn by production hosts in ams1 against all hosts in fra2 and
+    iad3, hour by hour over four weeks."""
+    start, end = dt.datetime(2024, 3, 1, tzinfo=UTC), dt.datetime(2024, 3, 29, tzinfo=UTC)
+    metric = "power.draw.watts"
+    operands = {"a": Operand(metric, {"dc": "ams1", "env": "prod"}), "b": Operand(metric, {"dc": "fra2|iad3"})}
+    hourly = bucketed_operands(points(spark, data_dir, metric, start, end), operands, "1h", start=start, end=end)
+    return hourly.select("ts", "a", "b", safe_div(F.col("a"), F.col("b")).alias("ratio"))

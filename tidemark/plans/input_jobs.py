@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.connector import receipts
 from tidemark.context import new_table_path
-from tidemark.operators.downsample import downsample
+from tidemark.operators.downsample import calendar_report, downsample
 from tidemark.operators.filters import tag_filter, time_range
 from tidemark.plans.tables import read_table
 from tidemark.sources import answers, store, uploads, wide_csv
@@ -107,6 +107,13 @@ def downsample_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("metric", "series", "unit", "bucket", "value", "n_points")
 
 
+def calendar_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide CSV series per month, quarter and year, with every period of the
+    file present, so that missing ones show."""
+    pts = wide_csv.wide_to_points(read_table(spark, data_dir, "csv_lines"))
+    return calendar_report(pts, keys=("metric", "series"))
+
+
 def decode_query_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points of the decodable query-endpoint answers."""
     return answers.decode_query_answers(read_table(spark, data_dir, "query_answers")).select(

@@ -13,7 +13,7 @@ from tidemark.functions import epochs
 from tidemark.functions.tags import project_tags
 from tidemark.functions.tags import series_key as key_of
 from tidemark.functions.values import parse_number, trim_space
-from tidemark.operators import catalog, sketches
+from tidemark.operators import catalog, gaps, profiles, sketches
 from tidemark.operators.aggregate import aggregate_across
 from tidemark.operators.downsample import downsample as downsample_op
 from tidemark.operators.downsample import fill_buckets, first_last
@@ -22,7 +22,7 @@ from tidemark.operators.features import forecast_series
 from tidemark.operators.filters import tag_filter as tag_filter_op
 from tidemark.operators.interpolate import linear_aggregate
 from tidemark.operators.payloads import series_json, write_json_lines, write_payloads
-from tidemark.operators.series import assemble, rate as rate_op, resolve_duplicates
+from tidemark.operators.series import assemble, growth, rate as rate_op, resolve_duplicates, upsert
 from tidemark.plans.tables import points, raw_points
 from tidemark.sources.points import normalize_points, tag_order, validate_points
 
@@ -113,6 +113,29 @@ def traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return single.select(*columns).unionByName(together.select(*columns))
 
 
+def daily_traffic_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes received and sent per data center and day, from counters that
+    grow and sometimes restart."""
+    pts = tag_filter_op(points(spark, data_dir, ["sys.net.bytes_in", "sys.net.bytes_out"]), {"dc": "*"})
+    grown = growth(kept(upsert(pts)))
+    return grown.groupBy(F.col("tags")["dc"].alias("dc"), "metric", epochs.utc_date(F.col("ts")).alias("day")).agg(
+        F.sum("grown").alias("bytes"), F.count_if("restarted").alias("resets")
+    )
+
+
+def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches in which a series was silent for over three times its usual
+    reporting interval."""
+    return gaps.reporting_gaps(points(spark, data_dir))
+
+
+def host_load_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hosts with their average CPU load per hour of the day, in four groups of
+    similar shape."""
+    pts = points(spark, data_dir, "sys.cpu.user").withColumn("host", F.col("tags")["host"])
+    return profiles.clustered(profiles.daily_profiles(pts.where(F.col("host").isNotNull())))
+
+
 def metric_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per metric: points, series, time span and value range."""
     return catalog.metric_statistics(points(spark, data_dir))

@@ -119,14 +119,15 @@ def calendar_report(
     spans = months.groupBy(*span).agg(F.min("month").alias("first"), F.max("month").alias("last"))
     series = months.select(*keys).distinct().join(spans, list(span))
 
-    def periods(first: Column, last: Column) -> Column:
-        lists = [
-            F.transform(buckets_between(first, last, unit), lambda b, unit=unit: F.struct(F.lit(unit).alias("unit"), b.alias("bucket")))
-            for unit in units
-        ]
-        return F.explode(F.flatten(F.array(*lists))).alias("_p")
-
-    every = series.select(*keys, periods(F.col("first"), F.col("last")), F.lit(None).cast("double").alias("total"), F.lit(0).alias("n"))
-    found = months.select(*keys, periods(F.col("month"), F.col("month")), "total", "n")
+    def starts(unit: str, first: Column, last: Column) -> Column:
+        return F.transform(
+            buckets_between(first, last, unit), lambda b: F.struct(F.lit(unit).alias("unit"), b.alias("bucket"))
+        )
+
+    def periods(first: str, last: str) -> Column:
+        return F.explode(F.flatten(F.array(*(starts(unit, F.col(first), F.col(last)) for unit in units)))).alias("_p")
+
+    every = series.select(*keys, periods("first", "last"), F.lit(None).cast("double").alias("total"), F.lit(0).alias("n"))
+    found = months.select(*keys, periods("month", "month"), "total", "n")
     merged = every.unionByName(found).groupBy(*keys, "_p").agg(F.sum("total").alias("total"), F.sum("n").alias("n_points"))
     return merged.select(*keys, "_p.unit", "_p.bucket", (F.col("total") / F.col("n_points")).alias("value"), "n_points")

@@ -26,13 +26,15 @@ def text_lists(texts: pa.Array) -> Iterator[list[str]]:
 
 class Numbered(dict):
     """Numbers words as they are first looked up; ``new`` lists those that
-    came since it was last emptied."""
+    came since it was last emptied, and ``size`` counts the characters of all."""
 
     def __init__(self) -> None:
         super().__init__()
         self.new: list[str] = []
+        self.size = 0
 
     def __missing__(self, word: str) -> int:
         number = self[word] = len(self)
         self.new.append(word)
+        self.size += len(word)
         return number

@@ -23,8 +23,10 @@ from tidemark.llm.tables import documents
 
 PIECES_FILE = "piece_bpe_32k.model"
 MAX_TOKENS = 4096
-#: Parts that a worker remembers; then it starts afresh.
-REMEMBERED = 1_000_000
+#: Characters of all parts that a worker remembers; then it starts afresh.
+REMEMBERED = 8_000_000
+#: Longer parts hardly come again and are not remembered.
+LONGEST_REMEMBERED = 100
 
 _SPACE = "▁"
 _PART = re.compile(r"[ ▁]*[^ ▁]+|[ ▁]+")
@@ -54,17 +56,22 @@ class PartCounts(dict):
 
         self.model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         self.whole = {f" {word}": 1 for word in whole_words(self.model)}
+        self.size = 0
         super().__init__(self.whole)
 
     def __missing__(self, part: str) -> int:
         # The model puts a space in front by itself, except of an empty text.
-        count = self[part] = len(self.model.encode(part[1:], num_threads=1)) if len(part) > 1 else 1
+        count = len(self.model.encode(part[1:], num_threads=1)) if len(part) > 1 else 1
+        if len(part) <= LONGEST_REMEMBERED:
+            if self.size > REMEMBERED:
+                self.clear()
+                self.update(self.whole)
+                self.size = 0
+            self[part] = count
+            self.size += len(part)
         return count
 
     def text(self, text: str) -> int:
-        if len(self) > REMEMBERED:
-            self.clear()
-            self.update(self.whole)
         return sum(map(self.__getitem__, _PART.findall(f" {text}"))) if text else 0
 
 

@@ -32,8 +32,9 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 BLOCK_IDS = 1 << 19
 STRETCH_IDS = 1 << 22
-#: Words that a worker remembers; then it starts afresh.
-REMEMBERED = 800_000
+#: Characters of all words that a worker remembers; then it starts afresh.  The
+#: words of the texts at hand come on top.
+REMEMBERED = 8_000_000
 
 #: Before a space and a word.  The tokenizer splits there in any text.
 _WORD = re.compile(r"(?= \S)")
@@ -77,7 +78,7 @@ class TextEncoder:
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and how many are each text's."""
-        if len(self.numbers) > REMEMBERED:
+        if self.numbers.size > REMEMBERED:
             self._forget()
         words = [self._words(text) for text in texts]
         sizes = np.fromiter(map(len, words), np.int64, len(words))

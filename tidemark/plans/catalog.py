@@ -21,6 +21,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "traffic_report": point_jobs.traffic_report,
     "host_load_profiles": point_jobs.host_load_profiles,
     "reporting_gaps": point_jobs.reporting_gaps,
+    "unusual_hours": point_jobs.unusual_hours,
+    "correlated_metrics": point_jobs.correlated_metrics,
     "daily_traffic_volume": point_jobs.daily_traffic_volume,
     "metric_statistics": point_jobs.metric_statistics,
     "series_catalog": point_jobs.series_catalog,
@@ -74,6 +76,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "period_label_to_timestamp": input_jobs.period_label_to_timestamp,
     "downsample_calendar": input_jobs.downsample_calendar,
     "calendar_gap_fill": input_jobs.calendar_gap_fill,
+    "seasonal_adjustment": input_jobs.seasonal_adjustment,
     "decode_query_answers": input_jobs.decode_query_answers,
     "answer_stats_summary": input_jobs.answer_stats_summary,
     "merge_fetched_slices": input_jobs.merge_fetched_slices,

@@ -12,6 +12,7 @@ from tidemark.connector import receipts
 from tidemark.context import new_table_path
 from tidemark.operators.downsample import calendar_report, downsample
 from tidemark.operators.filters import tag_filter, time_range
+from tidemark.operators.seasons import seasonally_adjusted
 from tidemark.plans.tables import read_table
 from tidemark.sources import answers, store, uploads, wide_csv
 from tidemark.sources.events import events_between
@@ -114,6 +115,14 @@ def calendar_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar_report(pts, keys=("metric", "series"))
 
 
+def seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide CSV series split into trend and season, and seasonally adjusted."""
+    pts = wide_csv.wide_to_points(read_table(spark, data_dir, "csv_lines"))
+    return seasonally_adjusted(pts, ("metric", "column_no", "series")).select(
+        "metric", "column_no", "series", "ts", "value", "trend", "season", "adjusted"
+    )
+
+
 def decode_query_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points of the decodable query-endpoint answers."""
     return answers.decode_query_answers(read_table(spark, data_dir, "query_answers")).select(

@@ -2,8 +2,8 @@
 
 Each ``<job>.sql`` file in this folder is a query over the raw tables,
 registered as views under their names.  A query may use ``valid_points``,
-the validated point rows, defined once in ``valid_points.sql``; the loader
-adds it as a common table expression.
+the validated point rows, or ``wide_points``, those of the wide CSV files; the
+loader adds them as common table expressions.
 """
 
 from __future__ import annotations
@@ -13,6 +13,9 @@ from pathlib import Path
 HERE = Path(__file__).parent
 SQL_DIR = HERE / "sql"
 
+#: Tables that queries share, and the files that define them.
+SHARED = {"valid_points": "valid_points.sql", "wide_points": "ingest_wide_csv.sql"}
+
 
 def _strip_comments(text: str) -> str:
     """The query without its leading comment lines."""
@@ -22,19 +25,19 @@ def _strip_comments(text: str) -> str:
     return "\n".join(lines).strip().rstrip(";")
 
 
-def with_valid_points(text: str) -> str:
-    valid = _strip_comments((SQL_DIR / "valid_points.sql").read_text())
-    head = f"valid_points AS (\n{valid}\n)"
-    stripped = _strip_comments(text)
-    if stripped[:4].upper() == "WITH":
-        return f"WITH {head},\n{stripped[4:].lstrip()}"
-    return f"WITH {head}\n{stripped}"
+def with_shared(text: str) -> str:
+    """``text`` with every shared table that it names in front."""
+    text = _strip_comments(text)
+    for name, file in SHARED.items():
+        if name in text:
+            head = f"WITH {name} AS (\n{_strip_comments((SQL_DIR / file).read_text())}\n)"
+            text = f"{head},\n{text[4:].lstrip()}" if text[:4].upper() == "WITH" else f"{head}\n{text}"
+    return text
 
 
 def oracle_query(name: str) -> str:
     """The reference SQL of job ``name``."""
-    text = _strip_comments((SQL_DIR / f"{name}.sql").read_text())
-    return with_valid_points(text) if "valid_points" in text else text
+    return with_shared((SQL_DIR / f"{name}.sql").read_text())
 
 
 def oracle_queries() -> dict[str, str]:

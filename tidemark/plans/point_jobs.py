@@ -13,7 +13,7 @@ from tidemark.functions import epochs
 from tidemark.functions.tags import project_tags
 from tidemark.functions.tags import series_key as key_of
 from tidemark.functions.values import parse_number, trim_space
-from tidemark.operators import catalog, gaps, profiles, sketches
+from tidemark.operators import catalog, gaps, levels, profiles, sketches
 from tidemark.operators.aggregate import aggregate_across
 from tidemark.operators.downsample import downsample as downsample_op
 from tidemark.operators.downsample import fill_buckets, first_last
@@ -129,6 +129,18 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.reporting_gaps(points(spark, data_dir))
 
 
+def unusual_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which a series was far from its usual level at that hour of the
+    day."""
+    return levels.unusual_hours(points(spark, data_dir))
+
+
+def correlated_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely the hourly levels of every two metrics of a host go together."""
+    pts = points(spark, data_dir).withColumn("host", F.col("tags")["host"])
+    return levels.correlated_metrics(pts, "host")
+
+
 def host_load_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts with their average CPU load per hour of the day, in four groups of
     similar shape."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rows import raw_rows, sample_rows
 from tidemark.operators import sketches
-from tidemark.operators.features import forecast_errors, forecast_next_bucket
+from tidemark.operators.features import forecast_errors
 from tidemark.operators.payloads import write_payloads
 from tidemark.operators.series import assemble, upsert
 from tidemark.plans import point_jobs
@@ -90,24 +90,6 @@ def test_upsert_is_idempotent_and_latest_wins(spark):
     assert [r.value for r in late] == [99.0]
 
 
-def test_forecast_beats_persistence_on_held_out_hours(spark):
-    # Made up for the test: series b follows a with a one-hour lag.
-    rng = np.random.default_rng(7)
-    a = rng.normal(50, 10, 300)
-    b = np.concatenate([[50.0], 2 * a[:-1] + 1])
-    t0 = dt.datetime(2024, 1, 1)
-    rows = [(t0 + dt.timedelta(hours=i), [float(a[i]), float(b[i])], ["a", "b"]) for i in range(300)]
-    rows[10] = (rows[10][0], [float("nan"), rows[10][1][1]], ["a", "b"])
-    matrix = spark.createDataFrame(rows, "ts timestamp, features array<double>, names array<string>")
-    out = forecast_next_bucket(matrix, "b", "1h", train_fraction=0.8, reg_param=0.0)
-    errors = {r.split: r for r in forecast_errors(out).collect()}
-    assert set(errors) == {"train", "test"}
-    assert errors["test"].n >= 50
-    assert errors["test"].rmse_model < 0.1 * errors["test"].rmse_naive
-    assert out.where(F.col("split") == "test").agg(F.min("ts")).first()[0] > \
-        out.where(F.col("split") == "train").agg(F.max("ts")).first()[0]
-
-
 def test_bucket_percentile_sketch_for_big_buckets(spark, data_root):
     pts = points(spark, str(data_root / "sf0.01"), "app.http.latency_ms")
     # Made up for the test: one hot bucket of 30,000 points.

@@ -70,76 +70,6 @@ def feature_matrix(points: DataFrame, interval: str = "1h", aggregator: str = "a
     return joined.select("ts", features.alias("features"), "names")
 
 
-def impute_series_means(matrix: DataFrame) -> DataFrame:
-    """Replace NaN cells with the series' mean over all hours (0 for a
-    series with no value at all).
-
-    The means form one row whose width is the number of series; it is
-    broadcast to every task, the only data moved besides the matrix.
-    """
-    cells = matrix.select(F.posexplode("features").alias("_i", "_x")).where(~F.isnan("_x"))
-    means = cells.groupBy("_i").agg(F.avg("_x").alias("_m")).agg(
-        F.map_from_entries(F.collect_list(F.struct("_i", "_m"))).alias("_means")
-    )
-    joined = matrix.join(F.broadcast(means), how="left")
-    filled = F.transform(
-        "features",
-        lambda x, i: F.when(F.isnan(x), F.coalesce(F.col("_means")[i], F.lit(0.0))).otherwise(x),
-    )
-    return joined.withColumn("features", filled).drop("_means")
-
-
-def forecast_next_bucket(
-    matrix: DataFrame,
-    target: int | str,
-    interval: str = "1h",
-    train_fraction: float = 0.8,
-    reg_param: float = 0.01,
-) -> DataFrame:
-    """Learn to predict series ``target`` (its position, or its name as in
-    ``names``) one bucket ahead from all series' values in the current
-    bucket, with MLlib linear regression.
-
-    Rows are (ts, features at ts) paired with the target's value at
-    ts + interval by an equi-join on the shifted time, so no task ever sees
-    the whole series.  The earliest ``train_fraction`` of the pairs (by ts)
-    train the model; the rest are held out.  Each pair yields ``actual``,
-    ``predicted`` and ``naive`` (the target's current value, the
-    persistence forecast a model has to beat), with ``split`` naming its
-    part.  Pairs whose next value is missing are left out.
-    """
-    width = interval_millis(interval)
-    if isinstance(target, str):
-        index = F.array_position("names", F.lit(target)).cast("int") - 1
-    else:
-        index = F.lit(target)
-    matrix = matrix.withColumn("_t", index).where(F.col("_t") >= 0)
-    raw_next = matrix.select(
-        F.timestamp_millis(F.unix_millis("ts") - width).alias("ts"),
-        F.col("features")[F.col("_t")].alias("label"),
-    ).where(~F.isnan("label"))
-    filled = impute_series_means(matrix)
-    pairs = filled.join(raw_next, on="ts").select(
-        "ts", array_to_vector("features").alias("x"), F.col("features")[F.col("_t")].alias("naive"), "label"
-    )
-    shared_dir(pairs.sparkSession)
-    # The pairs feed the split point, the fit and the scoring: cut the
-    # lineage once instead of recomputing the matrix three times.
-    stamped = pairs.withColumn("_ms", F.unix_millis("ts").cast("double")).checkpoint()
-    split_ms = stamped.approxQuantile("_ms", [train_fraction], 0.001)
-    if not split_ms:
-        return pairs.sparkSession.createDataFrame(
-            [], "ts timestamp, split string, actual double, predicted double, naive double"
-        )
-    labelled = stamped.withColumn("split", F.when(F.col("_ms") <= split_ms[0], "train").otherwise("test"))
-    model = LinearRegression(featuresCol="x", labelCol="label", regParam=reg_param).fit(
-        labelled.where(F.col("split") == "train")
-    )
-    return model.transform(labelled).select(
-        "ts", "split", F.col("label").alias("actual"), F.col("prediction").alias("predicted"), "naive"
-    )
-
-
 def series_buckets(points: DataFrame, interval: str = "1h") -> DataFrame:
     """One row per series and bucket with points: its average ``now``, and
     those of the ``next`` bucket, the one ``before`` and the one a day before

@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import benchmark, documents, saved
+from tidemark.llm.tables import benchmark, documents, free_name, saved
 from tidemark.llm.words import ALPHANUMERIC, Words, sequence_hashes, split_words, text_chunks
 
 #: Benchmark windows that go to the tasks at once; more take several passes.
@@ -172,7 +172,7 @@ FOUND_TYPE = f"struct<{FOUND.replace(' long', ':long').replace('hits ', 'hits:')
 
 def without_contaminated(docs: DataFrame, items: DataFrame, window_words: int = 10) -> DataFrame:
     """The documents that hold no window of any benchmark item, unchanged."""
-    into = "_passages"
+    into = free_name(docs, "passages")
     return find_passages(docs, items, window_words, into=into).where(F.size(F.col(into).hits) == 0).drop(into)
 
 

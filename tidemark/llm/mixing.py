@@ -93,22 +93,24 @@ def mix_amounts(
     )
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: every document as often as the mix takes it, whole.
+def mixed_documents(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
+    """The mix itself: every document as often as the mix takes it, whole, with
+    all columns of ``docs``, whatever their names.
 
     A document taken in part is kept if that is half of it or more.  Rows with
     the same id and source are taken equally often.  A document without words
     has nothing to give and is left out.
     """
     times = (
-        mix_amounts(docs, **options)
+        mix_amounts(docs, id_column, **options)
         .where("size > 0")
-        .groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"))
-        .agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_times"))
-        .where("_times > 0")
+        .groupBy(F.col(id_column).alias("id"), "source")
+        .agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("times"))
+        .where("times > 0")
     )
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
-    return docs.join(times, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    same = F.col("row")[id_column].eqNullSafe(F.col("id")) & F.col("row.source").eqNullSafe(F.col("source"))
+    return rows.join(times, same).select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 
 def mixture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,8 @@ def stratified_shards(
     gaps.
 
     Shards differ by one row at most, in total.  NULL is a stratum of its own.
-    Rows that repeat an id are dealt like any others.  An empty table stays
+    Rows that repeat an id are dealt like any others, in the order of a hash of
+    their columns, so that a task that runs again deals them alike.  An empty table stays
     empty.  Columns of ``docs`` with these two names are replaced.
     """
     names = [c for c in docs.columns if c not in ("shard", "slot")]
@@ -51,8 +52,9 @@ def stratified_shards(
         named,
         F.xxhash64(F.col(id_column), F.lit(seed)).alias("key"),
         F.col(id_column).alias("id"),
+        F.xxhash64(*(c for c, kind in docs.select(*names).dtypes if "map<" not in kind)).alias("tie"),
     ).withColumn("slice", slice_of(F.col("key"), slices))
-    ranked = _numbered(keyed, ["stratum"], [F.col("key"), F.col("id")])
+    ranked = _numbered(keyed, ["stratum"], [F.col("key"), F.col("id"), F.col("tie")])
     placed = ranked.join(sizes.toDF("of", "n"), F.col("stratum") == F.col("of")).select(
         "row", "stratum", "key", ((F.col("_rank") + 0.5) / F.col("n")).alias("place")
     ).withColumn("slice", F.floor(F.col("place") * slices).cast("long"))

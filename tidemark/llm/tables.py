@@ -15,6 +15,14 @@ def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores behind it as make it no column of ``df``."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def saved(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the checkpoint folder all executors
     share, so later reads neither repeat the work nor depend on an executor."""

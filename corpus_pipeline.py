@@ -19,30 +19,32 @@ from tidemark.llm.language_id import PIECES_FILE, UNKNOWN, identify_languages, l
 from tidemark.llm.mixing import mixed_documents
 from tidemark.llm.near_duplicates import near_duplicate_groups
 from tidemark.llm.sharding import stratified_shards
-from tidemark.llm.tables import benchmark, documents, saved
+from tidemark.llm.tables import benchmark, documents, free_name
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out texts without a letter and texts that no language explains
     better than all others together."""
     model = learn_languages(docs, os.path.join(os.environ["TOKENIZER_DIR"], PIECES_FILE))
-    found = F.col("_language")
+    into = free_name(docs, "language")
+    found = F.col(into)
     known = (found["name"] != UNKNOWN) & (found["score"] >= 0.5)
-    return identify_languages(docs, model, into="_language").where(known).select(*docs.columns)
+    return identify_languages(docs, model, into=into).where(known).select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of near-equal texts, keep the one with the smallest id;
-    of rows that repeat an id and its text, keep one."""
-    groups = saved(near_duplicate_groups(docs))
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    repeated = saved(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_anti").select(*docs.columns)
-    again = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
-    return once.unionByName(again)
+    of rows that repeat an id and its text, keep one.  If an id has several
+    texts, each is judged by itself."""
+    named = docs.where("doc_id is not null")
+    if named.groupBy("doc_id").count().where("count > 1").isEmpty():
+        copies = near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id")
+        return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    row = F.struct("doc_id", F.xxhash64("text").alias("text")).alias("row")
+    once = named.dropDuplicates(["doc_id", "text"])
+    copies = near_duplicate_groups(once.select(row, "text"), id_column="row").where("row != component_id")
+    same = (F.col("doc_id") == F.col("row.doc_id")) & (F.xxhash64("text") == F.col("row.text"))
+    return once.join(copies.select("row"), same, "left_anti").unionByName(docs.where("doc_id is null"))
 
 
 def without_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -39,6 +39,9 @@ REMEMBERED = 8_000_000
 #: Before a space and a word.  The tokenizer splits there in any text.
 _WORD = re.compile(r"(?= \S)")
 _WIDE_SPACE = re.compile(r" (?:\s|$)")
+#: Latin or Cyrillic letters, then ASCII punctuation: the tokenizer splits such a
+#: word between the two and nowhere else.
+_LETTERS_FIRST = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ʯЀ-ҁҊ-ԣ]+([!-/:-@\[-`{-~]*)")
 
 BLOCKS = "array<struct<n:long,states:binary,words:binary,crc32:long>>"
 STRETCH = f"part int, first long, n_ids long, doc_ids array<long>, lengths array<long>, frequencies binary, blocks {BLOCKS}"
@@ -54,12 +57,16 @@ class TextEncoder:
     def __init__(self, tokenizer_file: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task, one core
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.merge = self.tokenizer.model.tokenize
+        self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         parts = json.loads(self.tokenizer.to_str())
         before = parts["pre_tokenizer"] or {}
         self.by_word = not parts["normalizer"] and before.get("type") == "ByteLevel" and before.get("use_regex") and not before["add_prefix_space"]
         self.special = [token["content"] for token in parts["added_tokens"]]
+        self.by_word = self.by_word and not any(map(_LETTERS_FIRST.fullmatch, self.special))
         self._forget()
 
     def _forget(self) -> None:
@@ -76,6 +83,26 @@ class TextEncoder:
         first, *words = text.split(" ")
         return [f" {first}", *words]
 
+    def _encoded(self, words: list[str]) -> list[list[int]]:
+        """Ids of each word.  Most words go straight to the model, as it is known
+        where the tokenizer splits them; that takes half the time."""
+        found = [_LETTERS_FIRST.fullmatch(word) if self.by_word else None for word in words]
+        others = [word for word, match in zip(words, found, strict=True) if not match]
+        whole = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        # The model knows bytes by characters of its own; a line end lies between words.
+        plain = "\n".join(match[0] for match in found if match)
+        line_end = self.as_bytes("\n")[0][0]
+        letters = iter(self.as_bytes(plain)[0][0].split(line_end) if plain else ())
+        out = []
+        for match in found:
+            if not match:
+                out.append(next(whole).ids)
+                continue
+            word, after = next(letters), len(match[1])
+            tokens = self.merge(word[:-after]) + self.merge(word[-after:]) if after else self.merge(word)
+            out.append([token.id for token in tokens])
+        return out
+
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and how many are each text's."""
         if self.numbers.size > REMEMBERED:
@@ -85,7 +112,7 @@ class TextEncoder:
         places = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(words)), np.int64, sizes.sum())
         if self.numbers.new:
             plain = [word[1:] if word.startswith(" ") else f" {word}" for word in self.numbers.new]
-            new = [e.ids for e in self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)]
+            new = self._encoded(plain)
             self.numbers.new.clear()
             lengths = np.fromiter(map(len, new), np.int64, len(new))
             self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(lengths)))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from oracle_compare import diff_frames, spark_frame
 from rows import T0, raw_rows, sample_rows
+from tidemark.plans import stream_jobs
 from tidemark.sources.points import POINT_COLUMNS, QUARANTINE_COLUMNS, quarantined_points, valid_points
 from tidemark.sources.points import validate_points
 from tidemark.streaming import downsample, ingest
@@ -97,3 +98,22 @@ def test_a_point_dated_ahead_leaves_other_buckets_alone(spark, scratch):
     downsample.start_points_ahead(spark, f"{base}/landing", f"{base}/ahead", f"{base}/ckpt-ahead",
                                   lateness="1 minute").awaitTermination()
     assert [r.request_id for r in spark.read.parquet(f"{base}/ahead").collect()] == [999]
+
+
+def test_table_lands_whole_and_in_order_of_arrival(spark, data_root):
+    data_dir = str(data_root / "odd")
+    landing, _ = stream_jobs.land_points(spark, data_dir)
+    raw = spark.read.parquet(f"{data_dir}/points.parquet")
+    landed = spark.read.parquet(landing)
+    assert landed.count() == raw.count()
+    assert landed.exceptAll(raw.select(*landed.columns)).isEmpty()
+    by_file = landed.groupBy(F.input_file_name().alias("f"), F.col("_metadata.file_modification_time").alias("at")).agg(
+        F.min("received_at").alias("low"), F.max("received_at").alias("high")
+    )
+    files = by_file.where("low is not null").orderBy("at", "low").collect()
+    assert all(a.high <= b.low for a, b in zip(files, files[1:]))
+
+
+def test_each_final_bucket_comes_once(spark, data_root):
+    final = stream_jobs.streaming_downsample_watermark(spark, str(data_root / "odd"))
+    assert final.groupBy("metric", "series_key", "bucket").count().where("count > 1").isEmpty()

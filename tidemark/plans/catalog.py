@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import expression_jobs, input_jobs, point_jobs, query_jobs, remote_jobs, store_jobs
+from tidemark.plans import expression_jobs, input_jobs, point_jobs, query_jobs, remote_jobs, store_jobs, stream_jobs
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "aggregate_across_series": point_jobs.aggregate_across_series,
@@ -61,6 +61,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "several_subqueries": query_jobs.several_subqueries,
     "query_summary": query_jobs.query_summary,
     "ingest_points": store_jobs.ingest_points,
+    "ingest_points_stream": stream_jobs.ingest_points_stream,
+    "streaming_downsample": stream_jobs.streaming_downsample,
+    "streaming_downsample_watermark": stream_jobs.streaming_downsample_watermark,
     "quarantine_points": store_jobs.quarantine_points,
     "write_scan_roundtrip": store_jobs.write_scan_roundtrip,
     "metric_scan": store_jobs.metric_scan,

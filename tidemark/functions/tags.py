@@ -44,8 +44,22 @@ def tags_from_complete_pairs(pairs: Column) -> Column:
 
 def series_key(tags: Column) -> Column:
     """Canonical JSON text of a tag map, independent of tag order."""
-    entries = F.sort_array(F.map_entries(tags))
-    return F.when(F.size(tags) == 0, F.lit("{}")).otherwise(F.to_json(F.map_from_entries(entries)))
+    return sorted_series_key(F.map_from_entries(F.sort_array(F.map_entries(tags))))
+
+
+def sorted_series_key(tags: Column) -> Column:
+    """``series_key`` of a map that is already sorted by key."""
+    return F.when(F.size(tags) == 0, F.lit("{}")).otherwise(F.to_json(tags))
+
+
+def tags_of_key(key: Column) -> Column:
+    """The tag map that a series key was made of.
+
+    Spark sorts all rows of a task to carry a map through an aggregation, but
+    not to carry counts and sums.  So aggregations by series leave the map out
+    and read it from the key of each result.
+    """
+    return F.from_json(key, "map<string,string>")
 
 
 def project_tags(tags: Column, keys: Iterable[str]) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.context import kept
 from tidemark.functions.aggregators import aggregate_column
 from tidemark.functions.buckets import CALENDAR_UNITS, bucket_start, buckets_between
+from tidemark.functions.tags import tags_of_key
 from tidemark.functions.timerange import resolve_bound
 
 SERIES = ("metric", "series_key")
@@ -43,13 +44,15 @@ def downsample(
     map-side before the shuffle.
     """
     aggs = [aggregate_column(aggregator).alias("value"), F.count(F.lit(1)).alias("n_points")]
-    if carry_tags:
+    by_key = "series_key" in keys
+    if carry_tags and not by_key:
         aggs.append(F.first("tags").alias("tags"))
-    return (
+    down = (
         points.withColumn("bucket", bucket_start(F.col("ts"), interval))
         .groupBy(*keys, "bucket")
         .agg(*aggs)
     )
+    return down.withColumn("tags", tags_of_key(F.col("series_key"))) if carry_tags and by_key else down
 
 
 def first_last(points: DataFrame, interval: str, keys: Sequence[str] = SERIES) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.functions.tags import series_key, tags_of_key
+from tidemark.operators.catalog import series_catalog
 from tidemark.operators.downsample import downsample
 
 TAGS = [{}, {"host": "a", "dc": "ams1"}, {"path": '/é "q" \\ \t\n\x01', "": "", "z": "{}"}]
@@ -28,7 +29,7 @@ def test_key_gives_its_tags_back(points):
     assert all(r.tags == r.back for r in got)
 
 
-@pytest.mark.parametrize("job", [lambda p: downsample(p, "1h")])
+@pytest.mark.parametrize("job", [series_catalog, lambda p: downsample(p, "1h")])
 def test_points_are_not_sorted_for_their_tags(points, job):
     out = job(points)
     assert "Sort" not in plan(out)

@@ -30,7 +30,8 @@ def parse_number(text: Column) -> Column:
     """The finite double written in ``text``, or NULL when it is not a number
     of the accepted form (after trimming) or overflows to infinity."""
     trimmed = trim_space(text)
-    number = F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
+    number = trimmed.try_cast("double")
     # The pattern admits no NaN or infinity text; only an overflow such as
-    # 1e400 reads as infinite, and the range check drops it.
-    return F.when(number.between(-MAX_DOUBLE, MAX_DOUBLE), number)
+    # 1e400 reads as infinite, and the range check drops it.  Spark works out
+    # conditional parts once per mention, so the slow pattern is named once.
+    return F.when(trimmed.rlike(NUMBER_PATTERN) & (F.abs(number) <= MAX_DOUBLE), number)

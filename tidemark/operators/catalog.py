@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.epochs import utc_date
+from tidemark.functions.tags import tags_of_key
 
 SUGGEST_KINDS = ("metrics", "tagk", "tagv")
 
@@ -49,10 +50,12 @@ def metric_statistics(points: DataFrame) -> DataFrame:
 
 def series_catalog(points: DataFrame) -> DataFrame:
     """Per series: tags, points, time span and number of UTC days."""
-    return points.groupBy("metric", "series_key").agg(
-        F.first("tags").alias("tags"),
+    counted = points.groupBy("metric", "series_key").agg(
         F.count(F.lit(1)).alias("n_points"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.count_distinct(utc_date(F.col("ts"))).cast("int").alias("n_days"),
     )
+    return counted.select(
+        "metric", "series_key", tags_of_key(F.col("series_key")).alias("tags"), "n_points", "first_ts", "last_ts", "n_days"
+    )

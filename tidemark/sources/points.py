@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tidemark.context import session_columns, spread_scan
 from tidemark.functions.epochs import MAX_EPOCH_MILLIS, epoch_millis, maybe_between, utc_date
-from tidemark.functions.tags import complete_pairs, series_key, tags_from_complete_pairs
+from tidemark.functions.tags import complete_pairs, sorted_series_key, tags_from_complete_pairs
 from tidemark.functions.timerange import UTC, bound_millis, resolve_bound
 from tidemark.functions.values import parse_number, trim_space
 from tidemark.operators.filters import time_range
@@ -52,19 +52,25 @@ def read_raw_points(spark: SparkSession, path: str) -> DataFrame:
 HELPERS = ("_metric", "_ms", "_number", "_pairs")
 
 
-def _reason(metric: Column, ts: Column, ms: Column, number: Column, pairs: Column) -> Column:
+def _reason(metric: Column, ts: Column, ms: Column, number: Column, pairs: Column, maybe_repeated: Column) -> Column:
     keys = pairs["key"]
     return (
         F.when(metric.isNull() | (metric == ""), F.lit("metric"))
         .when(ts.isNull() | (ts < 0) | ms.isNull() | (ms > MAX_EPOCH_MILLIS), F.lit("ts"))
         .when(number.isNull(), F.lit("value"))
-        .when(F.size(F.array_distinct(keys)) != F.size(keys), F.lit("tags"))
+        .when(maybe_repeated & (F.size(F.array_distinct(keys)) != F.size(keys)), F.lit("tags"))
     )
 
 
+def _maybe_repeated(tags: Column) -> Column:
+    """False if no key of the pairs as sent repeats, complete or not; this is
+    quick to tell and spares most rows the exact test."""
+    return F.coalesce(F.size(F.array_distinct(tags["key"])) != F.size(tags), F.lit(False))
+
+
 def rejection_reason(metric: Column, ts: Column, value: Column, tags: Column) -> Column:
     """First broken rule of a raw point, or NULL when it is valid."""
-    return _reason(trim_space(metric), ts, epoch_millis(ts), parse_number(value), complete_pairs(tags))
+    return _reason(trim_space(metric), ts, epoch_millis(ts), parse_number(value), complete_pairs(tags), _maybe_repeated(tags))
 
 
 def validate_points(raw: DataFrame) -> DataFrame:
@@ -85,7 +91,7 @@ def _validation_columns():
         parse_number(F.col("value")).alias("_number"),
         complete_pairs(F.col("tags")).alias("_pairs"),
     ]
-    reason = _reason(F.col("_metric"), F.col("ts"), F.col("_ms"), F.col("_number"), F.col("_pairs"))
+    reason = _reason(F.col("_metric"), F.col("ts"), F.col("_ms"), F.col("_number"), F.col("_pairs"), _maybe_repeated(F.col("tags")))
     return helpers, reason
 
 
@@ -109,7 +115,7 @@ def _normalization_columns():
     ]
     second = [
         F.col("metric"), F.col("ts"), F.col("value"), F.col("tags"),
-        series_key(F.col("tags")).alias("series_key"),
+        sorted_series_key(F.col("tags")).alias("series_key"),
         utc_date(F.col("ts")).alias("day"),
         F.col("request_id"), F.col("received_at"),
     ]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.tags import series_key, tags_of_key
 from tidemark.operators.catalog import series_catalog
 from tidemark.operators.downsample import downsample
+from tidemark.plans import remote_jobs
 
 TAGS = [{}, {"host": "a", "dc": "ams1"}, {"path": '/é "q" \\ \t\n\x01', "": "", "z": "{}"}]
 
@@ -35,3 +36,13 @@ def test_points_are_not_sorted_for_their_tags(points, job):
     assert "Sort" not in plan(out)
     found = {r.series_key: r.tags for r in out.select("series_key", "tags").collect()}
     assert len(found) == len(TAGS) and all(tags in TAGS for tags in found.values())
+
+
+def test_payloads_are_cut_from_points_parsed_once(spark, points, monkeypatch):
+    """The points count as parsed if the batches come from a table of them."""
+    seen = []
+    cut = remote_jobs.write_payloads
+    monkeypatch.setattr(remote_jobs, "write_payloads", lambda pts, size: seen.append(pts.inputFiles()) or cut(pts, size))
+    receipts = remote_jobs._send(spark, points, lambda url, body: (204, ""))
+    assert [r.n_points for r in receipts.collect()] == [2, 2, 2]
+    assert seen[0] and all("/staged-" in f for f in seen[0])

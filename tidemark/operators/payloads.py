@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.tags import tags_of_key
 from tidemark.operators.series import resolve_duplicates
 
 SERIES = ("metric", "series_key")
@@ -49,13 +50,16 @@ def write_payloads(points: DataFrame, batch_size: int = 20, keys: Sequence[str]
     """
     if batch_size <= 0:
         raise ValueError("batch_size must be above 0")
-    numbered = number_points(points, keys).withColumn("batch", F.floor(F.col("seq") / batch_size).cast("int"))
+    by_key = "series_key" in keys
+    tags = tags_of_key(F.col("series_key")) if by_key else F.col("tags")
+    own = points.select(*keys, *([] if by_key else ["tags"]), "ts", "value")
+    numbered = number_points(own, keys).withColumn("batch", F.floor(F.col("seq") / batch_size).cast("int"))
     grouped = numbered.groupBy(*keys, "batch").agg(
         F.array_sort(F.collect_list(F.struct(
             F.col("seq"), F.unix_millis("ts").alias("t"), F.col("value").alias("v")
         ))).alias("_pts"),
-        F.first("tags").alias("tags"),
-    )
+        *([] if by_key else [F.first("tags").alias("tags")]),
+    ).withColumn("tags", tags)
     objects = F.transform(
         "_pts",
         lambda p: F.struct(

@@ -21,6 +21,7 @@ from tidemark.operators.payloads import write_payloads
 from tidemark.plans.tables import points, read_table
 from tidemark.sources import wide_csv
 from tidemark.sources.answers import decode_query_answers
+from tidemark.sources.store import staged
 from tidemark.functions.tags import series_key as key_of
 
 DEFAULT_URL = "http://127.0.0.1:4242"
@@ -36,7 +37,8 @@ def store_url(spark: SparkSession) -> str:
 
 def _send(spark: SparkSession, pts: DataFrame, transport=None) -> DataFrame:
     """Cut points into payloads, post them, and keep the receipts in a table."""
-    payloads = write_payloads(pts, BATCH_SIZE)
+    # Batches are numbered by counts of the points they hold, so these are read twice.
+    payloads = write_payloads(staged(pts.select("metric", "series_key", "ts", "value")), BATCH_SIZE)
     receipts = remote.send_payloads(payloads, f"{store_url(spark)}/api/put", transport)
     path = new_table_path(spark, "receipts")
     receipts.write.mode("errorifexists").parquet(path)

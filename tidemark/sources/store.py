@@ -162,7 +162,7 @@ def merge_points(spark: SparkSession, path: str, updates: DataFrame) -> None:
     """
     points = updates.select(*(f.name for f in STORE_SCHEMA.fields))
     if table_exists(spark, path):
-        points = kept(points)
+        points = staged(points)
         points = points.unionByName(stored_partitions(spark, path, points))
     merged = staged(upsert(points).withColumn("day", utc_date(F.col("ts"))))
     replace_partitions(_laid_out(merged), path)

@@ -117,3 +117,14 @@ def test_table_lands_whole_and_in_order_of_arrival(spark, data_root):
 def test_each_final_bucket_comes_once(spark, data_root):
     final = stream_jobs.streaming_downsample_watermark(spark, str(data_root / "odd"))
     assert final.groupBy("metric", "series_key", "bucket").count().where("count > 1").isEmpty()
+
+
+def test_a_batch_leaves_few_files_per_metric_and_day(spark, scratch):
+    s, base = int(T0.timestamp()), f"{scratch}/stream-files"
+    rows = [(i, "cpu", s + i, str(i), [("host", str(i % 5))], T0 + dt.timedelta(seconds=i)) for i in range(60)]
+    landing = _land(spark, base, rows, n_files=6)
+    for q in ingest.start_ingest(spark, landing, f"{base}/store", f"{base}/quarantine", f"{base}/ckpt"):
+        q.awaitTermination()
+    stored = ingest.stored_points(spark, f"{base}/store")
+    assert stored.count() == 60
+    assert len(stored.inputFiles()) <= ingest.PIECES

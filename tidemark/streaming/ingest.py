@@ -13,6 +13,7 @@ no state besides the list of files it has read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.sources import store
@@ -26,6 +27,10 @@ from tidemark.sources.points import (
 )
 
 
+#: Tasks, and so files, that a micro-batch has for one metric and day at most.
+PIECES = 2
+
+
 def read_point_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw points of the Parquet files in ``landing``, as a stream.
 
@@ -60,6 +65,8 @@ def start_ingest(
     stored = (
         normalize_points(checked)
         .select(*[f.name for f in store.STORE_SCHEMA.fields])
+        # Without this, every task of a batch would leave a file in nearly every partition.
+        .repartition(*store.PARTITION_COLUMNS, F.pmod(F.xxhash64("series_key"), F.lit(PIECES)))
         .writeStream.format("parquet")
         .partitionBy(*store.PARTITION_COLUMNS)
         .option("checkpointLocation", f"{checkpoint}/store")
